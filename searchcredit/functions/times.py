@@ -16,5 +16,17 @@ def epoch_seconds(hit_time_gmt: Column) -> Column:
 
 
 def utc_day(seconds: Column) -> Column:
-    """The UTC calendar date of epoch seconds, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+    """The UTC calendar date of epoch seconds, whatever the session time zone.
+
+    Null outside Spark's date range, 0001-01-01 to 9999-12-31 (a time
+    written in milliseconds lands tens of thousands of years ahead).
+    """
+    days = F.floor(seconds / F.lit(86400))
+    return F.when(
+        days.between(_FIRST_DAY, _LAST_DAY), F.date_from_unix_date(days.cast("int"))
+    )
+
+
+# Days from 1970-01-01 to 0001-01-01 and to 9999-12-31.
+_FIRST_DAY = -719162
+_LAST_DAY = 2932896

@@ -56,7 +56,14 @@ def order_key(order: str) -> Column:
     return F.col("hit_seq")
 
 
-def _bucket(df: DataFrame, order: str, config: AttributionConfig) -> Column:
+def slice_column(df: DataFrame, order: str, config: AttributionConfig) -> Column:
+    """The ordered slice of each hit's visitor timeline.
+
+    Event-time slices are fixed spans of ``time_bucket_seconds`` (hits
+    without a time form the first slice). Arrival slices split the
+    ``hit_seq`` range of ``df`` into ``arrival_buckets`` equal ranges; that
+    range is read with one small aggregate.
+    """
     if order == TIME:
         span = F.lit(config.time_bucket_seconds)
         return F.coalesce(F.floor(F.col("hit_time") / span), F.lit(_FIRST_BUCKET))
@@ -92,7 +99,7 @@ def credit_last_touch(
     """
     _check_order(order)
     df = enriched.withColumn("__touch", touch_struct()).withColumn(
-        "__bucket", _bucket(enriched, order, config)
+        "__bucket", slice_column(enriched, order, config)
     )
     in_slice = Window.partitionBy("ip", "__bucket").orderBy(*order_columns(order))
     df = df.withColumn(
