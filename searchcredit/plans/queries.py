@@ -649,3 +649,24 @@ def engine_host_usage(
     """Traffic and touches per dictionary host."""
     hits, dictionary = _load(spark, tables_dir, config)
     return quality.engine_host_usage(hits, dictionary)
+
+
+# ------------------------------------------------------------ report file
+
+
+def write_report(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    run_time: dt.datetime | None = None,
+    config: Config = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Write the event-time report file and return its lines
+    (``line_no, line``). ``out_dir`` defaults to a fresh folder in the
+    shared checkpoint folder."""
+    from searchcredit.plans.report_file import read_lines
+    from searchcredit.plans.report_file import write_report as write_file
+
+    ranked = keyword_revenue_report(spark, tables_dir, config)
+    path = write_file(ranked, out_dir or new_job_dir(spark, "report"), run_time, config)
+    return read_lines(spark, path)
