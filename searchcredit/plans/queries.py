@@ -670,3 +670,60 @@ def write_report(
     ranked = keyword_revenue_report(spark, tables_dir, config)
     path = write_file(ranked, out_dir or new_job_dir(spark, "report"), run_time, config)
     return read_lines(spark, path)
+
+
+# -------------------------------------------------------------- streaming
+
+
+def _stream_source(spark: SparkSession, tables_dir: str):
+    from searchcredit.streaming.attribution import read_hits_stream
+
+    return read_hits_stream(spark, tables_dir, glob="hits.parquet")
+
+
+def last_touch_stream(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Stream the hit table through the stateful attribution and return the
+    appended credited purchases: ``hit_seq, domain, keyword, revenue``."""
+    from searchcredit.sources.dictionary import SearchDictionary
+    from searchcredit.streaming.jobs import credited_purchases_to_table
+
+    work = work_dir or new_job_dir(spark, "last_touch_stream")
+    dictionary = SearchDictionary.from_dir(spark, tables_dir, config)
+    credited_purchases_to_table(
+        _stream_source(spark, tables_dir), dictionary, f"{work}/out", f"{work}/checkpoint"
+    )
+    from searchcredit.streaming.attribution import CREDITED_SCHEMA
+
+    return spark.read.schema(CREDITED_SCHEMA).parquet(f"{work}/out").select(
+        "hit_seq", "domain", "keyword", "revenue"
+    )
+
+
+def keyword_revenue_stream(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Stream the hit table into running totals and return the published
+    totals: ``domain, keyword, revenue``."""
+    from searchcredit.sources.dictionary import SearchDictionary
+    from searchcredit.streaming.jobs import keyword_revenue_stream as run, published_totals
+
+    work = work_dir or new_job_dir(spark, "keyword_revenue_stream")
+    dictionary = SearchDictionary.from_dir(spark, tables_dir, config)
+    run(_stream_source(spark, tables_dir), dictionary, f"{work}/totals", f"{work}/checkpoint")
+    return published_totals(spark, f"{work}/totals")
+
+
+def hourly_engine_revenue_stream(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Stream the hit table into hourly per-engine windows and return the
+    closed windows: ``window_start, window_end, domain, purchases, revenue``."""
+    from searchcredit.sources.dictionary import SearchDictionary
+    from searchcredit.streaming.jobs import hourly_engine_revenue_stream as run
+
+    work = work_dir or new_job_dir(spark, "hourly_engine_revenue_stream")
+    dictionary = SearchDictionary.from_dir(spark, tables_dir, config)
+    run(_stream_source(spark, tables_dir), dictionary, f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")
