@@ -727,3 +727,26 @@ def hourly_engine_revenue_stream(
     dictionary = SearchDictionary.from_dir(spark, tables_dir, config)
     run(_stream_source(spark, tables_dir), dictionary, f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
+
+
+def incremental_keyword_revenue(
+    spark: SparkSession,
+    tables_dir: str,
+    runs: int = 4,
+    state_dir: str | None = None,
+    config: Config = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Replay the hit table as ``runs`` daily runs at evenly spaced hit_seq
+    marks (plus a repeated last run, which changes nothing) and return the
+    running totals: ``domain, keyword, revenue``."""
+    from searchcredit.plans import incremental
+
+    hits, dictionary = _load(spark, tables_dir, config)
+    fractions = [i / runs for i in range(1, runs)]
+    marks = [int(m) for m in hits.approxQuantile("hit_seq", fractions, 0.001)] if fractions else []
+    top = hits.agg(F.max("hit_seq")).first()[0]
+    state = state_dir or new_job_dir(spark, "incremental_keyword_revenue")
+    if top is not None:
+        for mark in [*marks, int(top), int(top)]:
+            incremental.run_once(hits, dictionary, state, mark, config)
+    return incremental.current_totals(spark, state)
