@@ -145,3 +145,316 @@ FROM (SELECT domain, keyword, round(sum(revenue), 2)::DECIMAL(38,2) AS revenue
 
 KEYWORD_REVENUE_REPORT_SQL = _report("time")
 KEYWORD_REVENUE_REPORT_ARRIVAL_SQL = _report("arrival")
+
+
+def _enriched(select: str, *more: str) -> str:
+    return with_ctes(ENRICHED_CTE, *more, select=select)
+
+
+_ROUND = "round(sum(revenue), 2)::DECIMAL(38,2)"
+
+CLEAN_HITS_SQL = _enriched(
+    f"""
+SELECT hit_seq, cip AS ip, {_strip("coalesce(referrer, '')")} AS referrer,
+       {_strip("coalesce(event_list, '')")} AS event_list,
+       {_strip("coalesce(product_list, '')")} AS product_list
+FROM base"""
+)
+CAST_HIT_TIME_SQL = _enriched("SELECT hit_seq, hit_time FROM base")
+TAG_SEARCH_ENGINE_SQL = _enriched("SELECT hit_seq, engine FROM enriched")
+EXTRACT_SEARCH_KEYWORD_SQL = _enriched("SELECT hit_seq, any_keyword AS keyword FROM enriched")
+ADD_SEARCH_TOUCH_SQL = _enriched("SELECT hit_seq, domain, keyword FROM enriched")
+FLAG_PURCHASES_SQL = _enriched("SELECT hit_seq, is_purchase FROM enriched")
+ADD_HIT_REVENUE_SQL = _enriched("SELECT hit_seq, revenue FROM revenued")
+
+_ITEMS = """
+items AS (
+  SELECT hit_seq, unnest(string_split(product_list, ',')) AS it,
+         CAST(generate_subscripts(string_split(product_list, ','), 1) - 1 AS INTEGER) AS item_pos
+  FROM hits WHERE coalesce(product_list, '') <> ''
+)"""
+PRODUCT_AMOUNTS_SQL = with_ctes(
+    _ITEMS,
+    select=f"""
+SELECT hit_seq, item_pos, amount FROM (SELECT hit_seq, item_pos, {_AMOUNT} AS amount FROM items)
+WHERE amount IS NOT NULL""",
+)
+MALFORMED_PRODUCT_ITEMS_SQL = with_ctes(
+    _ITEMS,
+    select=f"""
+SELECT hit_seq, item_pos, it AS item,
+  CASE WHEN len(string_split(it, ';')) < 4 THEN 'short'
+       WHEN {_FIELD4} = '' THEN 'blank_amount'
+       ELSE 'not_a_number' END AS reason
+FROM items WHERE ({_AMOUNT}) IS NULL""",
+)
+
+
+def _last_touch(order: str) -> str:
+    return with_ctes(
+        ENRICHED_CTE,
+        credited_cte(order),
+        select="""
+SELECT hit_seq, cip AS ip, hit_time, credit.domain AS domain, credit.keyword AS keyword
+FROM credited""",
+    )
+
+
+LAST_TOUCH_BY_TIME_SQL = _last_touch("time")
+LAST_TOUCH_BY_ARRIVAL_SQL = _last_touch("arrival")
+
+
+def _attributed(select: str, order: str = "time", *more: str) -> str:
+    return with_ctes(ENRICHED_CTE, attributed_cte(order), *more, select=select)
+
+
+ATTRIBUTED_PURCHASES_SQL = _attributed("SELECT hit_seq, domain, keyword, revenue FROM attributed")
+PURCHASE_ATTRIBUTION_AUDIT_SQL = _attributed(
+    """
+SELECT hit_seq, ip, hit_time, domain, keyword, revenue,
+       credit.hit_seq AS touch_hit_seq, credit.hit_time AS touch_time
+FROM attributed"""
+)
+KEYWORD_REVENUE_SQL = _attributed(
+    f"SELECT domain, keyword, {_ROUND} AS revenue FROM attributed GROUP BY domain, keyword"
+)
+ORDER_BY_REVENUE_SQL = KEYWORD_REVENUE_REPORT_SQL
+ENGINE_REVENUE_SQL = _attributed(
+    f"SELECT domain, count(*) AS purchases, {_ROUND} AS revenue FROM attributed GROUP BY domain"
+)
+KEYWORD_REVENUE_ROLLUP_SQL = _attributed(
+    f"""
+SELECT 'keyword' AS level, domain, keyword, {_ROUND} AS revenue FROM attributed GROUP BY domain, keyword
+UNION ALL
+SELECT 'engine', domain, NULL, {_ROUND} FROM attributed GROUP BY domain
+UNION ALL
+SELECT 'total', NULL, NULL, coalesce({_ROUND}, 0)::DECIMAL(38,2) FROM attributed"""
+)
+TOP_KEYWORDS_PER_ENGINE_SQL = _attributed(
+    f"""
+SELECT domain, rank, keyword, revenue FROM (
+  SELECT domain, keyword, revenue,
+    CAST(row_number() OVER (PARTITION BY domain ORDER BY revenue DESC, keyword) AS INTEGER) AS rank
+  FROM (SELECT domain, keyword, {_ROUND} AS revenue FROM attributed GROUP BY domain, keyword))
+WHERE rank <= 10"""
+)
+KEYWORD_REVENUE_BY_DAY_SQL = _attributed(
+    f"""
+SELECT CASE WHEN hit_time IS NULL THEN NULL
+            WHEN floor(hit_time / 86400) BETWEEN -719162 AND 2932896
+            THEN DATE '1970-01-01' + CAST(floor(hit_time / 86400) AS INTEGER) END AS day,
+       domain, keyword, {_ROUND} AS revenue
+FROM attributed GROUP BY ALL"""
+)
+KEYWORD_REVENUE_FOR_DAY_SQL = _attributed(
+    f"""
+SELECT domain, keyword, {_ROUND} AS revenue FROM attributed
+WHERE hit_time BETWEEN epoch(TIMESTAMP '2026-10-15 00:00:00')
+                   AND epoch(TIMESTAMP '2026-10-15 23:59:59')
+GROUP BY domain, keyword"""
+)
+KEYWORD_REVENUE_BY_COUNTRY_SQL = _attributed(
+    f"""
+SELECT geo_country AS country, domain, keyword, {_ROUND} AS revenue
+FROM attributed GROUP BY geo_country, domain, keyword"""
+)
+TOUCH_TO_PURCHASE_LATENCY_SQL = _attributed(
+    """
+SELECT domain, count(*) AS purchases, avg(hit_time - credit.hit_time)::DOUBLE AS avg_lag_seconds,
+       max(hit_time - credit.hit_time) AS max_lag_seconds
+FROM attributed WHERE hit_time IS NOT NULL AND credit.hit_time IS NOT NULL
+GROUP BY domain"""
+)
+RUN_STATS_SQL = _attributed(
+    """
+SELECT (SELECT count(*) FROM hits) AS hits, count(*) AS attributed,
+       count(DISTINCT (domain, keyword)) AS pairs
+FROM attributed"""
+)
+KEYWORD_REVENUE_REPORT_DEDUP_SQL = with_ctes(
+    ENRICHED_CTE.replace("FROM hits\n", "FROM (SELECT DISTINCT * FROM hits)\n", 1),
+    attributed_cte("time"),
+    select="""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, domain, keyword) AS INTEGER) AS position,
+       domain, keyword, revenue
+FROM (SELECT domain, keyword, round(sum(revenue), 2)::DECIMAL(38,2) AS revenue
+      FROM attributed GROUP BY domain, keyword)""",
+)
+UNATTRIBUTED_PURCHASES_SQL = with_ctes(
+    ENRICHED_CTE,
+    credited_cte("time"),
+    select="""
+SELECT hit_seq, cip AS ip, hit_time, revenue FROM credited
+WHERE is_purchase AND revenue > 0 AND credit IS NULL""",
+)
+REATTRIBUTED_PURCHASES_SQL = with_ctes(
+    ENRICHED_CTE,
+    credited_cte("time", "by_time"),
+    credited_cte("arrival", "by_arrival"),
+    select="""
+SELECT t.hit_seq, t.credit.domain AS time_domain, t.credit.keyword AS time_keyword,
+       a.credit.domain AS arrival_domain, a.credit.keyword AS arrival_keyword, t.revenue
+FROM (SELECT * FROM by_time WHERE is_purchase AND revenue > 0) t
+JOIN (SELECT DISTINCT hit_seq, credit FROM by_arrival WHERE is_purchase AND revenue > 0) a
+  ON a.hit_seq = t.hit_seq
+WHERE t.credit.domain IS DISTINCT FROM a.credit.domain
+   OR t.credit.keyword IS DISTINCT FROM a.credit.keyword""",
+)
+ATTRIBUTION_ORDER_DIFF_SQL = with_ctes(
+    ENRICHED_CTE,
+    attributed_cte("time", "att_time"),
+    attributed_cte("arrival", "att_arrival"),
+    select=f"""
+SELECT domain, keyword, by_time, by_arrival, (by_time - by_arrival)::DECIMAL(38,2) AS difference
+FROM (
+  SELECT coalesce(t.domain, a.domain) AS domain, coalesce(t.keyword, a.keyword) AS keyword,
+         coalesce(t.revenue, 0)::DECIMAL(38,2) AS by_time,
+         coalesce(a.revenue, 0)::DECIMAL(38,2) AS by_arrival
+  FROM (SELECT domain, keyword, {_ROUND} AS revenue FROM att_time GROUP BY ALL) t
+  FULL OUTER JOIN (SELECT domain, keyword, {_ROUND} AS revenue FROM att_arrival GROUP BY ALL) a
+    ON t.domain = a.domain AND t.keyword = a.keyword)
+WHERE by_time <> by_arrival""",
+)
+FIRST_TOUCH_REVENUE_SQL = with_ctes(
+    ENRICHED_CTE,
+    """
+first_credits AS (
+  SELECT *,
+    first_value(CASE WHEN domain IS NOT NULL THEN {'domain': domain, 'keyword': keyword} END
+      IGNORE NULLS) OVER (PARTITION BY cip ORDER BY hit_time ASC NULLS FIRST, hit_seq
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS credit
+  FROM revenued
+)""",
+    select=f"""
+SELECT credit.domain AS domain, credit.keyword AS keyword, {_ROUND} AS revenue
+FROM first_credits WHERE is_purchase AND revenue > 0 AND credit IS NOT NULL
+GROUP BY ALL""",
+)
+KEYWORD_FUNNEL_SQL = _attributed(
+    """
+SELECT s.domain, s.keyword, s.touches, s.visitors, coalesce(p.purchases, 0) AS purchases,
+       coalesce(p.revenue, 0)::DECIMAL(38,2) AS revenue
+FROM (SELECT domain, keyword, count(*) AS touches, count(DISTINCT cip) AS visitors
+      FROM revenued WHERE domain IS NOT NULL GROUP BY domain, keyword) s
+LEFT JOIN (SELECT domain, keyword, count(*) AS purchases, round(sum(revenue), 2) AS revenue
+           FROM attributed GROUP BY domain, keyword) p
+  ON p.domain = s.domain AND p.keyword = s.keyword"""
+)
+REVENUE_RECONCILIATION_SQL = _attributed(
+    """
+SELECT purchase_hits, paying_hits, total::DECIMAL(38,2) AS total_revenue, attributed_hits,
+       credited::DECIMAL(38,2) AS attributed_revenue,
+       (total - credited)::DECIMAL(38,2) AS unattributed_revenue
+FROM (
+  SELECT count(*) FILTER (WHERE is_purchase) AS purchase_hits,
+         count(*) FILTER (WHERE is_purchase AND revenue > 0) AS paying_hits,
+         round(coalesce(sum(revenue) FILTER (WHERE is_purchase AND revenue > 0), 0), 2) AS total,
+         (SELECT count(*) FROM attributed) AS attributed_hits,
+         round((SELECT coalesce(sum(revenue), 0) FROM attributed), 2) AS credited,
+         coalesce(sum(revenue) FILTER (WHERE is_purchase AND revenue > 0), 0)
+           - (SELECT coalesce(sum(revenue), 0) FROM attributed) AS raw_gap
+  FROM revenued)"""
+).replace(
+    "(total - credited)::DECIMAL(38,2) AS unattributed_revenue",
+    "round(raw_gap, 2)::DECIMAL(38,2) AS unattributed_revenue",
+)
+VISITOR_PURCHASE_SUMMARY_SQL = _attributed(
+    """
+SELECT r.cip AS ip, count(*) AS hits, count(r.domain) AS touches,
+  count(*) FILTER (WHERE r.is_purchase AND r.revenue > 0) AS purchases,
+  coalesce(round(sum(r.revenue) FILTER (WHERE r.is_purchase AND r.revenue > 0), 2), 0)::DECIMAL(38,2)
+    AS revenue,
+  coalesce(round(sum(r.revenue) FILTER (WHERE r.is_purchase AND r.revenue > 0
+                                          AND c.credit IS NOT NULL), 2), 0)::DECIMAL(38,2)
+    AS attributed_revenue,
+  min(r.hit_time) AS first_time, max(r.hit_time) AS last_time
+FROM revenued r JOIN (SELECT DISTINCT hit_seq, credit FROM credited_time) c ON c.hit_seq = r.hit_seq
+GROUP BY r.cip"""
+)
+KEYWORD_PARAM_USAGE_SQL = _enriched(
+    "SELECT domain, param, count(*) AS touches FROM enriched WHERE domain IS NOT NULL GROUP BY ALL"
+)
+
+
+def _visitor_last_touch(order: str) -> str:
+    sort = "hit_time DESC NULLS LAST, hit_seq DESC" if order == "time" else "hit_seq DESC"
+    return _enriched(
+        f"""
+SELECT cip AS ip, domain, keyword, hit_seq, hit_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY cip ORDER BY {sort}) AS rn
+  FROM enriched WHERE domain IS NOT NULL)
+WHERE rn = 1"""
+    )
+
+
+VISITOR_LAST_TOUCH_SQL = _visitor_last_touch("time")
+
+DUPLICATE_HITS_SQL = (
+    "SELECT hit_seq, count(*) AS copies FROM hits GROUP BY hit_seq HAVING count(*) > 1"
+)
+DEDUPLICATE_HITS_SQL = "SELECT DISTINCT * FROM hits"
+VALIDATE_HITS_SQL = _enriched(
+    f"""
+SELECT hit_seq, reason FROM (
+  SELECT hit_seq, 'missing_time' AS reason FROM base WHERE {_strip("coalesce(hit_time_gmt, '')")} = ''
+  UNION ALL
+  SELECT hit_seq, 'bad_time' FROM base
+  WHERE {_strip("coalesce(hit_time_gmt, '')")} <> '' AND hit_time IS NULL
+  UNION ALL
+  SELECT hit_seq, 'missing_ip' FROM base WHERE cip = ''
+  UNION ALL
+  SELECT hit_seq, 'padded_ip' FROM base WHERE ip IS NOT NULL AND ip <> cip)"""
+)
+OUT_OF_ORDER_HITS_SQL = _enriched(
+    """
+SELECT hit_seq, ip, hit_time, lateness_seconds FROM (
+  SELECT hit_seq, cip AS ip, hit_time,
+    max(hit_time) OVER (PARTITION BY cip ORDER BY hit_seq
+      RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - hit_time AS lateness_seconds
+  FROM (SELECT DISTINCT hit_seq, cip, hit_time FROM base WHERE hit_time IS NOT NULL))
+WHERE lateness_seconds > 0"""
+)
+VISITOR_HIT_COUNTS_SQL = _enriched(
+    """
+SELECT CAST(row_number() OVER (ORDER BY hits DESC, ip) AS INTEGER) AS rank, ip, hits,
+       hits / (SELECT count(*) FROM hits)::DOUBLE AS share
+FROM (SELECT cip AS ip, count(*) AS hits FROM base GROUP BY cip)
+ORDER BY hits DESC, ip LIMIT 20"""
+)
+EVENT_CODE_COUNTS_SQL = f"""
+SELECT code, count(*) AS hits FROM (
+  SELECT DISTINCT rid, code FROM (
+    SELECT row_number() OVER () AS rid,
+           list_transform(string_split(coalesce(event_list, ''), ','), lambda e: {_strip("e")}) AS codes
+    FROM hits), unnest(codes) AS u(code)
+  WHERE code <> '')
+GROUP BY code"""
+UNMATCHED_REFERRER_HOSTS_SQL = _enriched(
+    """
+SELECT host, count(*) AS hits, count(any_keyword) AS with_keyword
+FROM enriched
+WHERE host IS NOT NULL AND engine IS NULL AND host <> 'shop.example'
+GROUP BY host"""
+)
+ENGINE_HOST_USAGE_SQL = _enriched(
+    """
+SELECT e.host, e.engine, coalesce(u.hits, 0) AS hits, coalesce(u.touches, 0) AS touches
+FROM engine_hosts e LEFT JOIN (
+  SELECT host, count(*) AS hits, count(domain) AS touches FROM enriched GROUP BY host) u
+  ON u.host = e.host"""
+)
+ENRICH_HITS_SQL = _enriched(
+    """
+SELECT hit_seq, cip AS ip, hit_time,
+       CASE WHEN floor(hit_time / 86400) BETWEEN -719162 AND 2932896
+            THEN DATE '1970-01-01' + CAST(floor(hit_time / 86400) AS INTEGER) END AS day,
+       domain, keyword, is_purchase, revenue
+FROM revenued"""
+)
+ARRIVAL_KEYWORD_REVENUE_SQL = _attributed(
+    f"SELECT domain, keyword, {_ROUND} AS revenue FROM attributed GROUP BY domain, keyword",
+    "arrival",
+)
+ARRIVAL_ATTRIBUTED_PURCHASES_SQL = _attributed(
+    "SELECT hit_seq, domain, keyword, revenue FROM attributed", "arrival"
+)
