@@ -33,41 +33,62 @@ def url_host(url: Column) -> Column:
     )
 
 
+def _decode_if_needed(col: Column) -> Column:
+    return F.when(col.rlike("[%+]"), percent_decode(col)).otherwise(col)
+
+
 def query_pairs(url: Column) -> Column:
-    """Decoded ``(name, value)`` pairs of the query string, in URL order.
+    """``(name, raw)`` pairs of the query string, in URL order.
 
-    Pieces without ``=`` and pairs with an empty value are dropped. Names
-    may repeat.
+    Names are decoded; values stay raw until chosen. Pieces without ``=``
+    and pairs with an empty value are dropped (a non-empty raw value never
+    decodes to an empty one). Names may repeat.
     """
     query = F.regexp_extract(url, _QUERY, 1)
     pieces = F.transform(F.split(query, "&"), lambda p: F.split(p, "=", 2))
     usable = F.filter(pieces, lambda kv: (F.size(kv) == 2) & (kv[1] != F.lit("")))
     return F.transform(
-        usable,
-        lambda kv: F.struct(
-            percent_decode(kv[0]).alias("name"), percent_decode(kv[1]).alias("value")
-        ),
+        usable, lambda kv: F.struct(_decode_if_needed(kv[0]).alias("name"), kv[1].alias("raw"))
     )
 
 
-def param_candidates(pairs: Column, params: Sequence[str]) -> list[Column]:
-    """For each parameter name, its first value stripped, or null if blank."""
-    return [F.nullif(strip(_first_value(pairs, name)), F.lit("")) for name in params]
+def first_values(pairs: Column, params: Sequence[str]) -> Column:
+    """For each parameter name, in priority order, the raw value of its first
+    pair (or null), found in one pass over the pairs."""
+    names = F.array(*[F.lit(p) for p in params])
+    start = F.array_repeat(F.lit(None).cast("string"), len(params))
+    return F.aggregate(
+        pairs,
+        start,
+        lambda acc, pair: F.transform(
+            acc,
+            lambda slot, j: F.when(
+                slot.isNull() & (pair["name"] == F.element_at(names, j + 1)), pair["raw"]
+            ).otherwise(slot),
+        ),
+    )
 
 
-def _first_value(pairs: Column, name: str) -> Column:
-    return F.get(F.filter(pairs, lambda p: p["name"] == F.lit(name)), 0)["value"]
+def candidates(pairs: Column, params: Sequence[str]) -> Column:
+    """Each parameter's first value decoded and stripped; null when blank."""
+    return F.transform(
+        first_values(pairs, params),
+        lambda v: F.nullif(strip(_decode_if_needed(v)), F.lit("")),
+    )
 
 
 def keyword_from_pairs(pairs: Column, params: Sequence[str]) -> Column:
     """The first usable value by parameter priority, lower-cased."""
-    return F.lower(F.coalesce(*param_candidates(pairs, params), F.lit(None).cast("string")))
+    if not params:
+        return F.lit(None).cast("string")
+    usable = F.filter(candidates(pairs, params), lambda v: v.isNotNull())
+    return F.lower(F.get(usable, 0))
 
 
 def keyword_param_from_pairs(pairs: Column, params: Sequence[str]) -> Column:
     """The name of the parameter that supplies the keyword."""
-    cands = param_candidates(pairs, params)
-    return F.coalesce(
-        *[F.when(c.isNotNull(), F.lit(n)) for c, n in zip(cands, params)],
-        F.lit(None).cast("string"),
-    )
+    if not params:
+        return F.lit(None).cast("string")
+    found = F.array_position(F.transform(candidates(pairs, params), lambda v: v.isNotNull()), True)
+    names = F.array(*[F.lit(p) for p in params])
+    return F.when(found > 0, F.element_at(names, found.cast("int")))

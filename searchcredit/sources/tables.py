@@ -10,6 +10,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer splits than the session has cores.
+
+    A large table arrives in thousands of splits and is left alone; a small
+    or single-row-group file would otherwise parse every hit in one task.
+    Only the columns a query reads cross the exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hit table: ``hit_seq``, ``log_file`` and the twelve hit-log columns."""
-    return read_table(spark, tables_dir, "hits")
+    return spread(read_table(spark, tables_dir, "hits"))
