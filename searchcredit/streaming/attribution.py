@@ -60,38 +60,46 @@ def read_hits_stream(
 
 def _credit_function():
     """The per-visitor state function, self-contained so that Python workers
-    need nothing but pandas to run it."""
+    need nothing but pandas and numpy to run it."""
 
     def credit(key, frames, state):
+        import numpy as np
         import pandas as pd
 
         parts = [f for f in frames if len(f)]
         if not parts:
             return
-        df = pd.concat(parts, ignore_index=True).sort_values("hit_seq", kind="stable")
-        df = df.reset_index(drop=True)
-        touch = df["domain"].notna()
-        dom = df["domain"].where(touch).ffill()
-        kw = df["keyword"].where(touch).ffill()
-        if state.exists:
-            prev_domain, prev_keyword, _ = state.get
-            dom = dom.fillna(prev_domain)
-            kw = kw.fillna(prev_keyword)
+        df = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        carried = state.get if state.exists else None
+        order = np.argsort(df["hit_seq"].to_numpy(), kind="stable")
+        seq = df["hit_seq"].to_numpy()[order]
+        domain = df["domain"].to_numpy(dtype=object)[order]
+        keyword = df["keyword"].to_numpy(dtype=object)[order]
+        paying = df["paying"].to_numpy(dtype=bool)[order]
+        touch = ~pd.isna(domain)
+        # Index of the latest touch at or before each row in this batch.
+        latest = np.maximum.accumulate(np.where(touch, np.arange(len(seq)), -1))
         if touch.any():
-            last = df[touch].iloc[-1]
-            state.update((last["domain"], last["keyword"], int(last["hit_seq"])))
-        paying = df["paying"].astype(bool) & dom.notna()
-        if paying.any():
-            yield pd.DataFrame(
-                {
-                    "hit_seq": df.loc[paying, "hit_seq"].astype("int64"),
-                    "domain": dom[paying],
-                    "keyword": kw[paying],
-                    "revenue": df.loc[paying, "revenue"],
-                    "ip": key[0],
-                    "hit_time": df.loc[paying, "hit_time"].astype("Int64"),
-                }
-            )
+            t = int(latest[-1])
+            state.update((domain[t], keyword[t], int(seq[t])))
+        own = latest >= 0
+        emit = paying & (own | (carried is not None))
+        if not emit.any():
+            return
+        pick = np.maximum(latest, 0)
+        out_domain = np.where(own, domain[pick], carried[0] if carried else None)
+        out_keyword = np.where(own, keyword[pick], carried[1] if carried else None)
+        rows = order[emit]
+        yield pd.DataFrame(
+            {
+                "hit_seq": seq[emit],
+                "domain": out_domain[emit],
+                "keyword": out_keyword[emit],
+                "revenue": df["revenue"].to_numpy(dtype=object)[rows],
+                "ip": key[0],
+                "hit_time": df["hit_time"].astype("Int64").to_numpy()[rows],
+            }
+        )
 
     return credit
 
