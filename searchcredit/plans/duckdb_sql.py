@@ -458,3 +458,28 @@ ARRIVAL_KEYWORD_REVENUE_SQL = _attributed(
 ARRIVAL_ATTRIBUTED_PURCHASES_SQL = _attributed(
     "SELECT hit_seq, domain, keyword, revenue FROM attributed", "arrival"
 )
+APPROX_TOP_SEARCH_KEYWORDS_SQL = _enriched(
+    """
+SELECT CAST(row_number() OVER (ORDER BY touches DESC, domain, keyword) AS INTEGER) AS rank,
+       domain, keyword, touches
+FROM (SELECT domain, keyword, count(*) AS touches FROM enriched
+      WHERE domain IS NOT NULL GROUP BY domain, keyword)
+ORDER BY touches DESC, domain, keyword LIMIT 20"""
+)
+
+
+def _quoted(x: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({x}, '[\\t\"\\n]') "
+        f"THEN '\"' || replace({x}, '\"', '\"\"') || '\"' ELSE {x} END"
+    )
+
+
+WRITE_REPORT_SQL = _attributed(
+    f"""
+SELECT 1 AS line_no, 'Search Engine Domain' || chr(9) || 'Search Keyword' || chr(9) || 'Revenue' AS line
+UNION ALL
+SELECT CAST(1 + row_number() OVER (ORDER BY revenue DESC, domain, keyword) AS INTEGER),
+       {_quoted("domain")} || chr(9) || {_quoted("keyword")} || chr(9) || CAST(revenue AS VARCHAR)
+FROM (SELECT domain, keyword, {_ROUND} AS revenue FROM attributed GROUP BY domain, keyword)"""
+)

@@ -11,6 +11,7 @@ from searchcredit.operators.attribution import TIME
 from searchcredit.operators.enrich import enrich_hits
 from searchcredit.sources.dictionary import SearchDictionary
 from searchcredit.sources.tables import read_hits
+from searchcredit.sources.workspace import materialize
 
 
 def load(
@@ -20,6 +21,21 @@ def load(
     return read_hits(spark, tables_dir), SearchDictionary.from_dir(spark, tables_dir, config)
 
 
+def enriched_table(
+    hits: DataFrame,
+    dictionary: SearchDictionary,
+    config: AttributionConfig = DEFAULT_CONFIG,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """The enriched hits, written once as a narrow table.
+
+    Attribution reads the enriched rows in several branches (the sliced
+    window, the per-slice summary, the join); reading a written table parses
+    every URL once instead of once per branch.
+    """
+    return materialize(enrich_hits(hits, dictionary, config, keep), "enriched")
+
+
 def credited_hits(
     hits: DataFrame,
     dictionary: SearchDictionary,
@@ -28,7 +44,7 @@ def credited_hits(
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every hit enriched and given its last-touch ``credit``."""
-    enriched = enrich_hits(hits, dictionary, config, keep)
+    enriched = enriched_table(hits, dictionary, config, keep)
     return attribution.credit_last_touch(enriched, order, config)
 
 

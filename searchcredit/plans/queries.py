@@ -213,7 +213,7 @@ def reattributed_purchases(
     side keeps every repeated row.
     """
     hits, dictionary = _load(spark, tables_dir, config)
-    enriched = enrich.enrich_hits(hits, dictionary, config)
+    enriched = pipeline.enriched_table(hits, dictionary, config)
     paying = F.col("is_purchase") & (F.col("revenue") > 0)
     by_time = attribution.credit_last_touch(enriched, TIME, config).where(paying)
     by_arrival = (
@@ -309,7 +309,7 @@ def first_touch_revenue(
 ) -> DataFrame:
     """Revenue per pair when purchases go to the visitor's earliest touch."""
     hits, dictionary = _load(spark, tables_dir, config)
-    enriched = enrich.enrich_hits(hits, dictionary, config)
+    enriched = pipeline.enriched_table(hits, dictionary, config)
     credited = attribution.credited_purchases(attribution.credit_first_touch(enriched, TIME))
     return reports.keyword_revenue(
         credited.select(
@@ -401,7 +401,7 @@ def keyword_funnel(
     """Searches, searching visitors, credited purchases and revenue per pair,
     including pairs that never sold."""
     hits, dictionary = _load(spark, tables_dir, config)
-    enriched = enrich.enrich_hits(hits, dictionary, config)
+    enriched = pipeline.enriched_table(hits, dictionary, config)
     searches = (
         enriched.where(F.col("domain").isNotNull())
         .groupBy("domain", "keyword")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -28,3 +28,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_job_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as parquet to a fresh folder in the shared checkpoint
+    folder and return the written table.
+
+    Used where several branches of one job read the same costly rows: they
+    then scan a narrow table instead of recomputing it, and the lineage is
+    cut, so a lost executor does not redo the work before this point.
+    """
+    spark = df.sparkSession
+    path = new_job_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
