@@ -29,15 +29,44 @@ def engine_revenue(attributed: DataFrame) -> DataFrame:
     )
 
 
+def revenue_band(revenue: Column, per_octave: int = 16) -> Column:
+    """A coarse band that never decreases as revenue grows: ``per_octave``
+    bands per doubling, zero alone, negatives mirrored below it. Equal
+    revenues always share a band."""
+    r = revenue.cast("double")
+    level = F.floor(F.log2(F.abs(r)) * F.lit(per_octave)) + F.lit(1 << 20)
+    return (
+        F.when(r > 0, level).when(r < 0, -level).otherwise(F.lit(0)).cast("bigint")
+    )
+
+
 def rank_by_revenue(totals: DataFrame) -> DataFrame:
     """Add ``position`` 1..n: revenue descending, then domain, then keyword.
 
-    The ranking is global, so the final window runs in one task; its input is
-    one row per credited pair, already aggregated.
+    Exact and distributed: each revenue band is ranked in its own window
+    partition, and a band's first position comes from a running count over
+    one row per band. Equal revenues share a band, so the order across bands
+    is the revenue order.
     """
-    w = Window.orderBy(F.col("revenue").desc(), F.col("domain").asc(), F.col("keyword").asc())
-    return totals.select(
-        F.row_number().over(w).cast("int").alias("position"), "domain", "keyword", "revenue"
+    banded = totals.withColumn("__band", revenue_band(F.col("revenue")))
+    sizes = banded.groupBy("__band").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.select(
+        "__band",
+        (
+            F.sum("__n").over(Window.orderBy(F.col("__band").desc())) - F.col("__n")
+        ).alias("__before"),
+    )
+    in_band = Window.partitionBy("__band").orderBy(
+        F.col("revenue").desc(), F.col("domain").asc(), F.col("keyword").asc()
+    )
+    ranked = banded.withColumn("__pos", F.row_number().over(in_band)).join(
+        F.broadcast(offsets), "__band"
+    )
+    return ranked.select(
+        (F.col("__before") + F.col("__pos")).cast("int").alias("position"),
+        "domain",
+        "keyword",
+        "revenue",
     )
 
 
@@ -71,15 +100,22 @@ def keyword_revenue_rollup(attributed: DataFrame) -> DataFrame:
     )
 
 
-def top_keywords_per_engine(totals: DataFrame, k: int = 10) -> DataFrame:
+def top_keywords_per_engine(totals: DataFrame, k: int = 10, salt: int = 64) -> DataFrame:
     """The ``k`` best keywords of each engine: ``domain, rank, keyword, revenue``.
 
-    Each engine's totals are ranked in their own window partition; the number
-    of engines is small, and each holds one row per keyword.
+    Two stages keep any engine's vocabulary out of a single task: the best
+    ``k`` of each (engine, keyword-hash) group survive, then each engine
+    ranks at most ``salt * k`` survivors. Every overall top-``k`` keyword is
+    in the top ``k`` of its own group, so the result is exact.
     """
-    w = Window.partitionBy("domain").orderBy(F.col("revenue").desc(), F.col("keyword").asc())
+    order = [F.col("revenue").desc(), F.col("keyword").asc()]
+    grouped = totals.withColumn("__salt", F.pmod(F.xxhash64("keyword"), F.lit(salt)))
+    survivors = grouped.withColumn(
+        "__r", F.row_number().over(Window.partitionBy("domain", "__salt").orderBy(*order))
+    ).where(F.col("__r") <= k)
+    w = Window.partitionBy("domain").orderBy(*order)
     return (
-        totals.withColumn("rank", F.row_number().over(w).cast("int"))
+        survivors.withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= k)
         .select("domain", "rank", "keyword", "revenue")
     )
