@@ -483,3 +483,23 @@ SELECT CAST(1 + row_number() OVER (ORDER BY revenue DESC, domain, keyword) AS IN
        {_quoted("domain")} || chr(9) || {_quoted("keyword")} || chr(9) || CAST(revenue AS VARCHAR)
 FROM (SELECT domain, keyword, {_ROUND} AS revenue FROM attributed GROUP BY domain, keyword)"""
 )
+_DAY = """CASE WHEN floor(hit_time / 86400) BETWEEN -719162 AND 2932896
+            THEN DATE '1970-01-01' + CAST(floor(hit_time / 86400) AS INTEGER) END"""
+DAILY_ENGINE_SUMMARY_SQL = _attributed(
+    f"""
+SELECT day, domain, sum(touches)::BIGINT AS touches, sum(visitors)::BIGINT AS visitors,
+       sum(purchases)::BIGINT AS purchases, coalesce(round(sum(revenue), 2), 0)::DECIMAL(38,2) AS revenue
+FROM (
+  SELECT {_DAY} AS day, domain, count(*) AS touches, count(DISTINCT cip) AS visitors,
+         0 AS purchases, NULL::DECIMAL(38,6) AS revenue
+  FROM revenued WHERE domain IS NOT NULL GROUP BY 1, 2
+  UNION ALL
+  SELECT {_DAY}, domain, 0, 0, count(*), sum(revenue) FROM attributed GROUP BY 1, 2)
+GROUP BY day, domain"""
+)
+KEYWORD_REVENUE_WITHIN_WINDOW_SQL = _attributed(
+    f"""
+SELECT domain, keyword, {_ROUND} AS revenue FROM attributed
+WHERE hit_time - credit.hit_time BETWEEN 0 AND 30 * 86400
+GROUP BY domain, keyword"""
+)

@@ -25,6 +25,7 @@ from searchcredit.operators.enrich import enrich_hits
 from searchcredit.operators.reports import money
 from searchcredit.sources import files
 from searchcredit.sources.dictionary import SearchDictionary
+from searchcredit.sources.workspace import materialize
 
 
 def committed_marks(spark: SparkSession, state_dir: str) -> list[int]:
@@ -65,6 +66,9 @@ def run_once(
             F.lit(0).cast(MONEY).alias("revenue"),
         )
         enriched = carried.unionByName(enriched)
+    # Read by the slice bounds, the sliced window, the slice summary and the
+    # new visitor state: written once.
+    enriched = materialize(enriched, "incremental_enriched")
     credited = attribution.credited_purchases(
         attribution.credit_last_touch(enriched, ARRIVAL, config)
     )

@@ -750,3 +750,59 @@ def incremental_keyword_revenue(
         for mark in [*marks, int(top), int(top)]:
             incremental.run_once(hits, dictionary, state, mark, config)
     return incremental.current_totals(spark, state)
+
+
+# ------------------------------------------------------ further reports
+
+
+def daily_engine_summary(
+    spark: SparkSession, tables_dir: str, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Per UTC day and engine: touches and searching visitors on that day,
+    and purchases made that day credited to the engine (event-time order)
+    with their revenue. Hits without a time fall on a null day."""
+    hits, dictionary = _load(spark, tables_dir, config)
+    credited = pipeline.credited_hits(hits, dictionary, TIME, config)
+    day = times.utc_day(F.col("hit_time")).alias("day")
+    searches = (
+        credited.where(F.col("domain").isNotNull())
+        .groupBy(day, "domain")
+        .agg(F.count(F.lit(1)).alias("touches"), F.count_distinct("ip").alias("visitors"))
+        .select("day", "domain", "touches", "visitors",
+                F.lit(0).cast("bigint").alias("purchases"),
+                F.lit(None).cast("decimal(38,6)").alias("revenue"))
+    )
+    sales = (
+        attribution.credited_purchases(credited)
+        .groupBy(day, F.col("credit.domain").alias("domain"))
+        .agg(F.count(F.lit(1)).alias("purchases"), F.sum("revenue").alias("revenue"))
+        .select("day", "domain",
+                F.lit(0).cast("bigint").alias("touches"),
+                F.lit(0).cast("bigint").alias("visitors"),
+                "purchases", F.col("revenue").cast("decimal(38,6)").alias("revenue"))
+    )
+    return (
+        searches.unionByName(sales)
+        .groupBy("day", "domain")
+        .agg(
+            F.sum("touches").alias("touches"),
+            F.sum("visitors").alias("visitors"),
+            F.sum("purchases").alias("purchases"),
+            reports.money(F.sum("revenue")).alias("revenue"),
+        )
+    )
+
+
+def keyword_revenue_within_window(
+    spark: SparkSession, tables_dir: str, days: int = 30, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Revenue per pair when a touch only counts for ``days`` days.
+
+    Event-time last touch, kept only when the purchase is at most ``days``
+    days after the crediting touch; an older latest touch means no earlier
+    touch is recent enough either. Purchases or touches without a time are
+    left out, since their age is unknown.
+    """
+    att = _attributed(spark, tables_dir, TIME, config)
+    age = F.col("hit_time") - F.col("credit.hit_time")
+    return reports.keyword_revenue(att.where(age.between(0, days * 86400)))

@@ -27,7 +27,8 @@ NAMES = [
     "duplicate_hits", "deduplicate_hits", "validate_hits", "out_of_order_hits",
     "visitor_hit_counts", "event_code_counts", "unmatched_referrer_hosts", "engine_host_usage",
     "incremental_keyword_revenue", "keyword_revenue_stream", "last_touch_stream",
-    "approx_top_search_keywords", "write_report",
+    "approx_top_search_keywords", "write_report", "daily_engine_summary",
+    "keyword_revenue_within_window",
 ]
 
 
