@@ -124,3 +124,12 @@ def test_empty_report_is_header_only(spark, scratch):
     path = write_report(_ranked(spark, []), scratch, dt.datetime(2026, 1, 2, 3, 4, 5))
     with open(path.removeprefix("file:"), encoding="utf-8") as fh:
         assert fh.read() == "Search Engine Domain\tSearch Keyword\tRevenue\n"
+
+
+def test_file_names_with_spaces_plus_and_percent(spark, scratch):
+    folder = os.path.join(scratch, "in box")
+    os.makedirs(os.path.join(folder, "day 1"))
+    with open(os.path.join(folder, "day 1", "a b+c%d.tsv"), "w", encoding="utf-8") as fh:
+        fh.write("\t".join(HIT_COLUMNS) + "\n1\t\t\t9.9.9.9\n")
+    assert [r["file_name"] for r in scan_hits(spark, folder).collect()] == ["day 1/a b+c%d.tsv"]
+    assert [r["file_name"] for r in scan_hits_by_header(spark, folder).collect()] == ["day 1/a b+c%d.tsv"]
