@@ -503,3 +503,10 @@ SELECT domain, keyword, {_ROUND} AS revenue FROM attributed
 WHERE hit_time - credit.hit_time BETWEEN 0 AND 30 * 86400
 GROUP BY domain, keyword"""
 )
+FORMAT_REPORT_SQL = _attributed(
+    f"""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, domain, keyword) AS INTEGER) AS position,
+       domain AS "Search Engine Domain", keyword AS "Search Keyword",
+       CAST(revenue AS VARCHAR) AS "Revenue"
+FROM (SELECT domain, keyword, {_ROUND} AS revenue FROM attributed GROUP BY domain, keyword)"""
+)

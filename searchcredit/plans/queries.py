@@ -654,6 +654,17 @@ def engine_host_usage(
 # ------------------------------------------------------------ report file
 
 
+def format_report(
+    spark: SparkSession, tables_dir: str, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """The event-time report under its three headers, revenue as text with
+    two decimals, plus ``position`` so its order can be checked."""
+    from searchcredit.plans.report_file import format_report as formatted
+
+    ranked = keyword_revenue_report(spark, tables_dir, config)
+    return formatted(ranked, config, with_position=True)
+
+
 def write_report(
     spark: SparkSession,
     tables_dir: str,
@@ -721,12 +732,13 @@ def hourly_engine_revenue_stream(
     """Stream the hit table into hourly per-engine windows and return the
     closed windows: ``window_start, window_end, domain, purchases, revenue``."""
     from searchcredit.sources.dictionary import SearchDictionary
+    from searchcredit.streaming.jobs import HOURLY_SCHEMA
     from searchcredit.streaming.jobs import hourly_engine_revenue_stream as run
 
     work = work_dir or new_job_dir(spark, "hourly_engine_revenue_stream")
     dictionary = SearchDictionary.from_dir(spark, tables_dir, config)
     run(_stream_source(spark, tables_dir), dictionary, f"{work}/out", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out")
+    return spark.read.schema(HOURLY_SCHEMA).parquet(f"{work}/out")
 
 
 def incremental_keyword_revenue(

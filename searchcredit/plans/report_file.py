@@ -24,15 +24,20 @@ def quote_field(col: Column) -> Column:
     return F.when(needs, quoted).otherwise(col)
 
 
-def format_report(ranked: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+def format_report(
+    ranked: DataFrame, config: AttributionConfig = DEFAULT_CONFIG, with_position: bool = False
+) -> DataFrame:
     """The three report columns under their headers, revenue with exactly
-    two decimals and no thousands separator."""
+    two decimals and no thousands separator, in position order."""
     d, k, r = config.report_header
-    return ranked.orderBy("position").select(
+    columns = [
         F.col("domain").alias(d),
         F.col("keyword").alias(k),
         F.col("revenue").cast("decimal(38,2)").cast("string").alias(r),
-    )
+    ]
+    if with_position:
+        columns.insert(0, F.col("position"))
+    return ranked.orderBy("position").select(*columns)
 
 
 def report_lines(ranked: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:

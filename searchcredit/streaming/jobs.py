@@ -9,6 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import (
+    DecimalType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from searchcredit.config import DEFAULT_CONFIG, MONEY, AttributionConfig
 from searchcredit.operators.reports import money
@@ -116,6 +124,17 @@ def keyword_revenue_stream(
     return _run(writer, available_now)
 
 
+HOURLY_SCHEMA = StructType(
+    [
+        StructField("window_start", TimestampType()),
+        StructField("window_end", TimestampType()),
+        StructField("domain", StringType()),
+        StructField("purchases", LongType()),
+        StructField("revenue", DecimalType(38, 2)),
+    ]
+)
+
+
 def hourly_engine_revenue_stream(
     hits_stream: DataFrame,
     dictionary: SearchDictionary,

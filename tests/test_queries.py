@@ -28,7 +28,7 @@ NAMES = [
     "visitor_hit_counts", "event_code_counts", "unmatched_referrer_hosts", "engine_host_usage",
     "incremental_keyword_revenue", "keyword_revenue_stream", "last_touch_stream",
     "approx_top_search_keywords", "write_report", "daily_engine_summary",
-    "keyword_revenue_within_window",
+    "keyword_revenue_within_window", "format_report",
 ]
 
 
