@@ -11,6 +11,7 @@ from searchcredit.operators.enrich import enrich_hits
 from searchcredit.plans import pipeline
 from tests.conftest import make_hits
 
+# Made-up visitors, referrers and purchases for the test.
 FIND = "http://www.findwell.example/search?q={}"
 SEEK = "http://www.seekly.example/search?q={}"
 

@@ -10,6 +10,7 @@ from searchcredit.config import WHITESPACE
 from searchcredit.operators.enrich import add_search_touch, extract_search_keyword
 from tests.conftest import ENGINES, PARAMS, make_hits
 
+# Made-up referrers (hosts, user-info and keywords are invented for the test).
 CASES = [
     ("http://www.findwell.example/search?q=Ipod", "findwell.example", "ipod"),
     ("http://search.lookabout.example/search?p=cd+player", "lookabout.example", "cd player"),
@@ -48,7 +49,7 @@ def test_touch_cases(spark, dictionary, referrer, domain, keyword):
     assert (row["domain"], row["keyword"]) == (domain, keyword)
 
 
-def _reference_keyword(referrer):
+def _plain_python_keyword(referrer):
     """The keyword rules written out in plain Python, one referrer at a time."""
     url = (referrer or "").strip(WHITESPACE).lstrip("".join(map(chr, range(0x21))))
     url = url.replace("\t", "").replace("\r", "").replace("\n", "")
@@ -85,7 +86,7 @@ def test_keyword_matches_plain_python(spark, dictionary, queries):
     referrers = [f"http://askwise.example/s?{q}" for q in queries]
     hits = make_hits(spark, [{"referrer": r} for r in referrers])
     got = [r["search_keyword"] for r in extract_search_keyword(hits, dictionary).orderBy("hit_seq").collect()]
-    assert got == [_reference_keyword(r) for r in referrers]
+    assert got == [_plain_python_keyword(r) for r in referrers]
 
 
 def test_unknown_engine_has_no_touch_but_keyword(spark, dictionary):
