@@ -9,6 +9,7 @@ they wrote).
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -564,25 +565,45 @@ def sampled_keyword_revenue(
     tables_dir: str,
     fraction: float = 0.1,
     seed: int = 42,
+    heavy_share: float = 0.001,
     config: Config = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Revenue per pair estimated from a sample of visitors, scaled up.
 
-    Visitors are kept whole, chosen by a seeded hash of the cleaned address,
-    so each sampled timeline is attributed exactly; the totals are divided by
-    ``fraction``. ``sampled_purchases`` is the number of purchases behind
-    each estimate.
+    Visitors are kept whole, so each kept timeline is attributed exactly.
+    Visitors holding at least ``heavy_share`` of all hits (proxies, the
+    pooled blank address) are always kept with weight 1 - there are at most
+    ``1 / heavy_share`` of them, so that list is broadcast. Other visitors
+    are kept by a seeded hash of the address with probability ``fraction``
+    and weighted ``1 / fraction``. ``sampled_purchases`` counts the credited
+    purchases behind each estimate.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
     hits, dictionary = _load(spark, tables_dir, config)
+    visitor = clean(F.col("ip"))
+    total = hits.select(F.count(F.lit(1))).scalar()
+    heavy = (
+        hits.groupBy(visitor.alias("__visitor"))
+        .agg(F.count(F.lit(1)).alias("__hits"))
+        .where(F.col("__hits") >= total * F.lit(heavy_share))
+        .select("__visitor", F.lit(True).alias("__heavy"))
+    )
     buckets = 1_000_000
-    picked = F.pmod(F.xxhash64(clean(F.col("ip")), F.lit(seed)), F.lit(buckets)) < int(
-        fraction * buckets
+    picked = F.pmod(F.xxhash64(visitor, F.lit(seed)), F.lit(buckets)) < int(fraction * buckets)
+    tagged = hits.withColumn("__visitor", visitor).join(F.broadcast(heavy), "__visitor", "left")
+    kept = tagged.where(F.col("__heavy").isNotNull() | picked).withColumn(
+        "__heavy", F.col("__heavy").isNotNull()
+    )
+    att = pipeline.attributed_purchases(
+        kept.drop("__visitor"), dictionary, TIME, config, keep=("__heavy",)
     )
-    att = pipeline.attributed_purchases(hits.where(picked), dictionary, TIME, config)
+    zero = F.lit(0).cast("decimal(38,6)")
+    whole = F.coalesce(F.sum(F.when(F.col("__heavy"), F.col("revenue"))), zero)
+    sampled = F.coalesce(F.sum(F.when(~F.col("__heavy"), F.col("revenue"))), zero)
+    scale = F.lit(Decimal(str(fraction)))
     return att.groupBy("domain", "keyword").agg(
-        F.round(F.sum("revenue") / F.lit(fraction), 2).cast(MONEY_2DP).alias("revenue"),
+        F.round(whole + sampled / scale, 2).cast(MONEY_2DP).alias("revenue"),
         F.count(F.lit(1)).alias("sampled_purchases"),
     )
 
