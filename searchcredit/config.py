@@ -62,6 +62,7 @@ class AttributionConfig:
     own_hosts: tuple[str, ...] = ("shop.example",)
     time_bucket_seconds: int = 3600
     arrival_buckets: int = 1024
+    rows_per_slice: int = 1_000_000
     # Dictionaries up to this many rows are inlined as literal maps; larger
     # host dictionaries are joined instead.
     max_inline_hosts: int = 10_000

@@ -61,17 +61,21 @@ def slice_column(df: DataFrame, order: str, config: AttributionConfig) -> Column
 
     Event-time slices are fixed spans of ``time_bucket_seconds`` (hits
     without a time form the first slice). Arrival slices split the
-    ``hit_seq`` range of ``df`` into ``arrival_buckets`` equal ranges; that
-    range is read with one small aggregate.
+    ``hit_seq`` range of ``df`` into equal ranges, ``arrival_buckets`` of them
+    or one per ``rows_per_slice`` rows if that is more; the range and row
+    count are read with one small aggregate.
     """
     if order == TIME:
         span = F.lit(config.time_bucket_seconds)
         return F.coalesce(F.floor(F.col("hit_time") / span), F.lit(_FIRST_BUCKET))
-    bounds = df.agg(F.min("hit_seq").alias("lo"), F.max("hit_seq").alias("hi")).first()
+    bounds = df.agg(
+        F.min("hit_seq").alias("lo"), F.max("hit_seq").alias("hi"), F.count(F.lit(1)).alias("n")
+    ).first()
     lo, hi = bounds["lo"], bounds["hi"]
     if lo is None:
         return F.lit(0).cast("bigint")
-    width = max(1, -(-(int(hi) - int(lo) + 1) // config.arrival_buckets))
+    slices = max(config.arrival_buckets, -(-int(bounds["n"]) // config.rows_per_slice))
+    width = max(1, -(-(int(hi) - int(lo) + 1) // slices))
     return F.floor((F.col("hit_seq") - F.lit(lo)) / F.lit(width)).cast("bigint")
 
 
