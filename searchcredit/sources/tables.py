@@ -17,10 +17,14 @@ def spread(df: DataFrame) -> DataFrame:
     or single-row-group file would otherwise parse every hit in one task.
     Only the columns a query reads cross the exchange.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    if df.isStreaming:
         return df
-    return df.repartition(cores)
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df if splits >= cores else df.repartition(cores)
 
 
 def read_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

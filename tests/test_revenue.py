@@ -3,6 +3,10 @@
 from decimal import Decimal
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from searchcredit.config import WHITESPACE
 
 from searchcredit.operators.enrich import (
     add_hit_revenue,
@@ -53,3 +57,15 @@ def test_item_amounts_and_skips(spark):
     assert amounts == [(0, Decimal("2.5")), (4, Decimal("-1"))]
     skipped = [(r["item_pos"], r["reason"]) for r in malformed_product_items(hits).orderBy("item_pos").collect()]
     assert skipped == [(1, "short"), (2, "blank_amount"), (3, "not_a_number")]
+
+
+_tokens = st.sampled_from(["1", "01", "11", "201", "2", " ", "\t", "　", "\xa0", ",", "1 ", " 1", "x1", "1x", ""])
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(_tokens, max_size=6).map("".join), min_size=1, max_size=15))
+def test_purchase_flag_matches_plain_python(spark, lists):
+    hits = make_hits(spark, [{"event_list": e} for e in lists])
+    got = [r["is_purchase"] for r in flag_purchases(hits).orderBy("hit_seq").collect()]
+    want = [any(t.strip(WHITESPACE) == "1" for t in e.split(",")) for e in lists]
+    assert got == want
