@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 # The twelve hit-log columns, in the order a collector writes them.
 HIT_COLUMNS: tuple[str, ...] = (
@@ -26,10 +26,31 @@ HIT_LOG_SCHEMA = StructType([StructField(c, StringType(), True) for c in HIT_COL
 
 # A hit table: the twelve columns plus the arrival sequence and delivery file.
 HIT_TABLE_SCHEMA = StructType(
-    [StructField("hit_seq", LongType(), False), StructField("log_file", StringType(), True)]
+    [StructField("hit_seq", LongType(), True), StructField("log_file", StringType(), True)]
     + list(HIT_LOG_SCHEMA.fields)
 )
 
+HIT_LINES_SCHEMA = StructType(
+    [
+        StructField("line_id", LongType()),
+        StructField("file_name", StringType()),
+        StructField("line_no", IntegerType()),
+        StructField("line", StringType()),
+    ]
+)
+ENGINE_HOSTS_SCHEMA = StructType(
+    [StructField("host", StringType()), StructField("engine", StringType())]
+)
+KEYWORD_PARAMS_SCHEMA = StructType(
+    [StructField("param", StringType()), StructField("priority", IntegerType())]
+)
+TABLE_SCHEMAS = {
+    "hits": HIT_TABLE_SCHEMA,
+    "hit_lines": HIT_LINES_SCHEMA,
+    "engine_hosts": ENGINE_HOSTS_SCHEMA,
+    "keyword_params": KEYWORD_PARAMS_SCHEMA,
+}
+
 # The 29 characters for which Python's str.isspace() is true: U+0009-U+000D,
 # U+001C-U+001F, space, U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028,
 # U+2029, U+202F, U+205F and U+3000.

@@ -4,10 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from searchcredit.config import TABLE_SCHEMAS
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """One parquet table ``<tables_dir>/<name>.parquet``.
+
+    Known tables are read with their declared schema, which skips the job
+    that would otherwise read file footers to infer it.
+    """
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def spread(df: DataFrame) -> DataFrame:
