@@ -61,21 +61,21 @@ def keyword_revenue_header_file_job(
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Command line: ``INPUT OUTPUT TABLES [--by-header]``.
+    """Command line: ``INPUT OUTPUT --dictionary DIR [--by-header]``.
 
-    ``TABLES`` is a directory with the ``engine_hosts`` and
-    ``keyword_params`` parquet tables.
+    ``DIR`` holds the ``engine_hosts`` and ``keyword_params`` parquet tables.
+    Prints the path of the written report.
     """
     import argparse
 
     parser = argparse.ArgumentParser(description="Search keyword revenue report")
-    parser.add_argument("input")
-    parser.add_argument("output")
-    parser.add_argument("tables")
-    parser.add_argument("--by-header", action="store_true")
+    parser.add_argument("input", help="folder of hit-log TSV files")
+    parser.add_argument("output", help="folder for the report file")
+    parser.add_argument("--dictionary", required=True, help="folder of the dictionary tables")
+    parser.add_argument("--by-header", action="store_true", help="bind columns by header")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("keyword-revenue").getOrCreate()
-    dictionary = SearchDictionary.from_dir(spark, args.tables)
+    dictionary = SearchDictionary.from_dir(spark, args.dictionary)
     job = keyword_revenue_header_file_job if args.by_header else keyword_revenue_file_job
     path, _ = job(spark, args.input, args.output, dictionary)
     print(path)
