@@ -65,3 +65,35 @@ def test_stream_matches_batch_across_restart(spark, data_dir, scratch):
     assert sorted(published_totals(spark, totals).collect()) == sorted(
         reports.keyword_revenue(batch).collect()
     )
+
+
+def test_hourly_windows_drop_late_purchases(spark, dictionary, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    from searchcredit.streaming.jobs import HOURLY_SCHEMA, hourly_engine_revenue_stream
+    from tests.conftest import make_hits
+
+    base = 1_790_000_000 - 1_790_000_000 % 3600  # an hour boundary
+
+    def hit(seq, minutes, **kw):
+        return {"hit_seq": seq, "hit_time_gmt": str(base + minutes * 60), "ip": "7.7.7.7", **kw}
+
+    touch = {"referrer": "http://www.findwell.example/?q=lamp"}
+
+    def buy(amount):
+        return {"event_list": "1", "product_list": f"E;L;1;{amount};"}
+
+    first = [hit(1, 0, **touch), hit(2, 30, **buy(10)), hit(3, 300, **buy(1))]
+    # Arrives later but happened in the first hour, far behind the watermark.
+    second = [hit(4, 40, **buy(500)), hit(5, 310, **buy(2))]
+    inbox = os.path.join(scratch, "inbox")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for i, rows in enumerate((first, second)):
+        make_hits(spark, rows).coalesce(1).write.parquet(os.path.join(inbox, f"drop-{i}"))
+        hourly_engine_revenue_stream(
+            read_hits_stream(spark, os.path.join(inbox, "*")), dictionary, out, ckpt, lateness="1 hour"
+        )
+    rows = spark.read.schema(HOURLY_SCHEMA).parquet(out).collect()
+    first_hour = [r for r in rows if r["window_start"] == dt.datetime.fromtimestamp(base, dt.timezone.utc).replace(tzinfo=None)]
+    assert [(r["purchases"], r["revenue"]) for r in first_hour] == [(1, Decimal("10.00"))]
