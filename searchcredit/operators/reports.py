@@ -29,10 +29,12 @@ def engine_revenue(attributed: DataFrame) -> DataFrame:
     )
 
 
-def revenue_band(revenue: Column, per_octave: int = 16) -> Column:
+def revenue_band(revenue: Column, per_octave: int = 64) -> Column:
     """A coarse band that never decreases as revenue grows: ``per_octave``
-    bands per doubling, zero alone, negatives mirrored below it. Equal
-    revenues always share a band."""
+    bands per doubling (about 1% of value each), zero alone, negatives
+    mirrored below it. Equal revenues always share a band. A decimal(38,2)
+    spans fewer than 130 doublings, so there are at most a few tens of
+    thousands of bands whatever the data."""
     r = revenue.cast("double")
     level = F.floor(F.log2(F.abs(r)) * F.lit(per_octave)) + F.lit(1 << 20)
     return (
@@ -45,8 +47,9 @@ def rank_by_revenue(totals: DataFrame) -> DataFrame:
 
     Exact and distributed: each revenue band is ranked in its own window
     partition, and a band's first position comes from a running count over
-    one row per band. Equal revenues share a band, so the order across bands
-    is the revenue order.
+    one row per band (a table bounded by the number of possible bands, so it
+    is broadcast). Equal revenues share a band, so the order across bands is
+    the revenue order.
     """
     banded = totals.withColumn("__band", revenue_band(F.col("revenue")))
     sizes = banded.groupBy("__band").agg(F.count(F.lit(1)).alias("__n"))
