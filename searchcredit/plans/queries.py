@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchcredit.config import DEFAULT_CONFIG, MONEY_2DP, AttributionConfig
@@ -515,19 +515,13 @@ def approx_top_search_keywords(
     ordering = [F.col("touches").desc(), F.col("domain").asc(), F.col("keyword").asc()]
     top = counts.orderBy(*ordering).limit(k)
     return top.select(
-        F.row_number().over(_global(ordering)).cast("int").alias("rank"),
+        F.row_number().over(Window.orderBy(*ordering)).cast("int").alias("rank"),
         "domain",
         "keyword",
         "touches",
     )
 
 
-def _global(ordering):
-    from pyspark.sql import Window
-
-    return Window.orderBy(*ordering)
-
-
 def approx_visitors_per_keyword(
     spark: SparkSession,
     tables_dir: str,
