@@ -26,14 +26,25 @@ def enriched_table(
     dictionary: SearchDictionary,
     config: AttributionConfig = DEFAULT_CONFIG,
     keep: tuple[str, ...] = (),
+    touches_and_sales_only: bool = False,
 ) -> DataFrame:
     """The enriched hits, written once as a narrow table.
 
     Attribution reads the enriched rows in several branches (the sliced
     window, the per-slice summary, the join); reading a written table parses
-    every URL once instead of once per branch.
+    every URL once instead of once per branch. With
+    ``touches_and_sales_only`` only touches and paying purchases are kept:
+    other hits never change which touch a purchase is credited to.
     """
-    return materialize(enrich_hits(hits, dictionary, config, keep), "enriched")
+    written = materialize(enrich_hits(hits, dictionary, config, keep), "enriched")
+    if not touches_and_sales_only:
+        return written
+    # Applied to the written table, where it is a plain column filter pushed
+    # to the parquet scan; before the write it would be pushed into the
+    # parsing and evaluate the keyword expression twice.
+    return written.where(
+        F.col("domain").isNotNull() | (F.col("is_purchase") & (F.col("revenue") > 0))
+    )
 
 
 def credited_hits(
@@ -57,8 +68,9 @@ def attributed_purchases(
 ) -> DataFrame:
     """Credited purchases: ``hit_seq, domain, keyword, revenue`` plus ``ip``,
     ``hit_time``, the full ``credit`` and the ``keep`` columns."""
+    enriched = enriched_table(hits, dictionary, config, keep, touches_and_sales_only=True)
     credited = attribution.credited_purchases(
-        credited_hits(hits, dictionary, order, config, keep)
+        attribution.credit_last_touch(enriched, order, config)
     )
     return credited.select(
         "hit_seq",
