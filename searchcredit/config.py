@@ -1,4 +1,4 @@
-"""Settings shared by every job, with the defaults of the original tool."""
+"""Settings shared by every job, and the fixed schemas of the input tables."""
 
 from __future__ import annotations
 

@@ -3,7 +3,7 @@
 ``keyword_revenue_file_job`` is the scheduled cluster job: fields bound by
 position, attribution in event-time order with ties broken by arrival.
 ``keyword_revenue_header_file_job`` binds fields by each file's header and
-attributes in arrival order, as the single-process tool did.
+attributes in arrival order, hit times unused.
 """
 
 from __future__ import annotations
