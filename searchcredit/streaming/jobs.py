@@ -114,7 +114,9 @@ def keyword_revenue_stream(
             F.sum("revenue").cast(MONEY).alias("revenue"),
             F.sum("purchases").alias("purchases"),
         )
-        merged.coalesce(1).write.mode("overwrite").parquet(f"{totals_dir}/version={batch_id}")
+        # Written by the merge's own partitions (coalesced by adaptive
+        # execution when small), so large totals are not funnelled into one task.
+        merged.write.mode("overwrite").parquet(f"{totals_dir}/version={batch_id}")
 
     writer = (
         credited.writeStream.foreachBatch(upsert)
