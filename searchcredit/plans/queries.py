@@ -718,7 +718,11 @@ def last_touch_stream(
     work = work_dir or new_job_dir(spark, "last_touch_stream")
     dictionary = SearchDictionary.from_dir(spark, tables_dir, config)
     credited_purchases_to_table(
-        _stream_source(spark, tables_dir), dictionary, f"{work}/out", f"{work}/checkpoint"
+        _stream_source(spark, tables_dir),
+        dictionary,
+        f"{work}/out",
+        f"{work}/checkpoint",
+        spread_to=spark.sparkContext.defaultParallelism,
     )
     from searchcredit.streaming.attribution import CREDITED_SCHEMA
 

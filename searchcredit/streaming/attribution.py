@@ -6,7 +6,7 @@ current at its position in stream order (batch order, then hit_seq within a
 batch). Output is append-only, so a late touch never revises what was
 already emitted.
 
-Only touches and paying purchases reach the state operator; other hits
+Only engine referrers and purchases reach the state operator; other hits
 cannot change the result.
 """
 
@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 )
 
 from searchcredit.config import DEFAULT_CONFIG, HIT_TABLE_SCHEMA, AttributionConfig
+from searchcredit.functions import events, referrers
 from searchcredit.operators.enrich import enrich_hits
 from searchcredit.sources.dictionary import SearchDictionary
 
@@ -108,12 +109,28 @@ def last_touch_stream(
     hits_stream: DataFrame,
     dictionary: SearchDictionary,
     config: AttributionConfig = DEFAULT_CONFIG,
+    spread_to: int | None = None,
 ) -> DataFrame:
     """Credited purchases of a hit stream, emitted once each.
 
     Columns: ``hit_seq, domain, keyword, revenue, ip, hit_time``.
+
+    ``spread_to`` spreads each micro-batch over that many tasks before the
+    keyword parsing, for sources whose batches arrive in few splits.
     """
-    enriched = enrich_hits(hits_stream, dictionary, config)
+    # Only engine referrers and purchases can matter. This test is cheap (a
+    # host lookup and a code match), so it can run where the batch is read;
+    # the keyword parsing happens on the survivors, and the state function
+    # skips any that turn out to be neither a touch nor a paying purchase.
+    host = referrers.url_host(referrers.url_text(F.col("referrer")))
+    engine = dictionary.engine_expr(host)
+    maybe_touch = (engine if engine is not None else host).isNotNull()
+    maybe_sale = events.has_code(F.col("event_list"), config.purchase_code)
+    candidates = hits_stream.where(maybe_touch | maybe_sale)
+    if spread_to:
+        needed = ("hit_seq", "ip", "hit_time_gmt", "referrer", "event_list", "product_list")
+        candidates = candidates.select(*needed).repartition(spread_to)
+    enriched = enrich_hits(candidates, dictionary, config)
     relevant = enriched.select(
         "ip",
         "hit_seq",
@@ -122,7 +139,7 @@ def last_touch_stream(
         "keyword",
         "revenue",
         (F.col("is_purchase") & (F.col("revenue") > 0)).alias("paying"),
-    ).where(F.col("domain").isNotNull() | F.col("paying"))
+    )
     return relevant.groupBy("ip").applyInPandasWithState(
         _credit_function(),
         outputStructType=CREDITED_SCHEMA,

@@ -41,12 +41,13 @@ def credited_purchases_to_table(
     checkpoint_dir: str,
     available_now: bool = True,
     config: AttributionConfig = DEFAULT_CONFIG,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Append each batch's credited purchases to a parquet table.
 
     The file sink commits each batch once, so a restart repeats nothing.
     """
-    out = last_touch_stream(hits_stream, dictionary, config)
+    out = last_touch_stream(hits_stream, dictionary, config, spread_to)
     writer = (
         out.writeStream.format("parquet")
         .option("path", table_dir)
