@@ -741,7 +741,13 @@ def keyword_revenue_stream(
 
     work = work_dir or new_job_dir(spark, "keyword_revenue_stream")
     dictionary = SearchDictionary.from_dir(spark, tables_dir, config)
-    run(_stream_source(spark, tables_dir), dictionary, f"{work}/totals", f"{work}/checkpoint")
+    run(
+        _stream_source(spark, tables_dir),
+        dictionary,
+        f"{work}/totals",
+        f"{work}/checkpoint",
+        spread_to=spark.sparkContext.defaultParallelism,
+    )
     return published_totals(spark, f"{work}/totals")
 
 
@@ -756,7 +762,13 @@ def hourly_engine_revenue_stream(
 
     work = work_dir or new_job_dir(spark, "hourly_engine_revenue_stream")
     dictionary = SearchDictionary.from_dir(spark, tables_dir, config)
-    run(_stream_source(spark, tables_dir), dictionary, f"{work}/out", f"{work}/checkpoint")
+    run(
+        _stream_source(spark, tables_dir),
+        dictionary,
+        f"{work}/out",
+        f"{work}/checkpoint",
+        spread_to=spark.sparkContext.defaultParallelism,
+    )
     return spark.read.schema(HOURLY_SCHEMA).parquet(f"{work}/out")
 
 

@@ -99,9 +99,10 @@ def keyword_revenue_stream(
     checkpoint_dir: str,
     available_now: bool = True,
     config: AttributionConfig = DEFAULT_CONFIG,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Keep exact revenue per (domain, keyword) up to date as hits arrive."""
-    credited = last_touch_stream(hits_stream, dictionary, config)
+    credited = last_touch_stream(hits_stream, dictionary, config, spread_to)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -146,6 +147,7 @@ def hourly_engine_revenue_stream(
     lateness: str = "2 hours",
     available_now: bool = True,
     config: AttributionConfig = DEFAULT_CONFIG,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Credited revenue per engine in hourly event-time windows.
 
@@ -153,7 +155,7 @@ def hourly_engine_revenue_stream(
     windows, which are then appended once; purchases older than the
     watermark are dropped. Purchases without a hit time have no window.
     """
-    credited = last_touch_stream(hits_stream, dictionary, config)
+    credited = last_touch_stream(hits_stream, dictionary, config, spread_to)
     timed = credited.where(F.col("hit_time").isNotNull()).withColumn(
         "event_time", F.timestamp_seconds(F.col("hit_time"))
     )
