@@ -25,9 +25,35 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+_created: list[str] = []
+
+
 def new_job_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder for one run of job ``name``."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    """A fresh, unique folder for one run of job ``name``.
+
+    The folder is remembered so that :func:`remove_job_dirs` can delete it
+    once its results have been read.
+    """
+    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    _created.append(path)
+    return path
+
+
+def remove_job_dirs(spark: SparkSession) -> int:
+    """Delete the folders :func:`new_job_dir` handed out in this process and
+    return how many existed. DataFrames that read them become unusable, so
+    call this only after their results are collected or written elsewhere.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _created:
+        path = jvm.org.apache.hadoop.fs.Path(_created.pop())
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            fs.delete(path, True)
+            removed += 1
+    return removed
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
