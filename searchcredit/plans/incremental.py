@@ -28,11 +28,12 @@ from searchcredit.sources.dictionary import SearchDictionary
 from searchcredit.sources.workspace import materialize
 
 
-def committed_marks(spark: SparkSession, state_dir: str) -> list[int]:
+def last_mark(spark: SparkSession, state_dir: str) -> int | None:
+    """The high mark of the last committed run, or None before the first."""
     path = f"{state_dir}/marks"
     if not files.exists(spark, path):
-        return []
-    return sorted(r["mark"] for r in spark.read.parquet(path).select("mark").collect())
+        return None
+    return spark.read.parquet(path).agg(F.max("mark")).first()[0]
 
 
 def run_once(
@@ -47,8 +48,7 @@ def run_once(
     Returns False (and does nothing) when ``mark`` is not above it.
     """
     spark = hits.sparkSession
-    marks = committed_marks(spark, state_dir)
-    previous = marks[-1] if marks else None
+    previous = last_mark(spark, state_dir)
     if previous is not None and mark <= previous:
         return False
     new = hits.where(F.col("hit_seq") <= mark)
@@ -91,8 +91,8 @@ def run_once(
 
 def current_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     """``domain, keyword, revenue`` after the last committed run, rounded."""
-    marks = committed_marks(spark, state_dir)
-    if not marks:
+    mark = last_mark(spark, state_dir)
+    if mark is None:
         return spark.createDataFrame([], "domain string, keyword string, revenue decimal(38,2)")
-    totals = spark.read.parquet(f"{state_dir}/totals/mark={marks[-1]}")
+    totals = spark.read.parquet(f"{state_dir}/totals/mark={mark}")
     return totals.select("domain", "keyword", money(F.col("revenue")).alias("revenue"))
