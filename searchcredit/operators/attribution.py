@@ -177,9 +177,14 @@ def visitor_last_touch(enriched: DataFrame, order: str = TIME) -> DataFrame:
     busy visitor costs one row per map task.
     """
     _check_order(order)
+    # Non-touch hits have no ordering value, so max_by skips them; visitors
+    # without any touch are dropped after the aggregate.
     last = (
-        enriched.where(F.col("domain").isNotNull())
-        .groupBy("ip")
-        .agg(F.max_by(touch_struct(), order_key(order)).alias("t"))
+        enriched.groupBy("ip")
+        .agg(
+            F.max_by(touch_struct(), F.when(F.col("domain").isNotNull(), order_key(order))).alias("t"),
+            F.count("domain").alias("__touches"),
+        )
+        .where(F.col("__touches") > 0)
     )
     return last.select("ip", *[F.col(f"t.{f}").alias(f) for f in TOUCH_FIELDS])

@@ -487,10 +487,12 @@ def keyword_param_usage(
     """Touches per engine and the parameter that supplied their keyword."""
     hits, dictionary = _load(spark, tables_dir, config)
     touched = enrich.add_search_touch(hits.select("referrer"), dictionary, with_param=True)
+    # Counting non-null domains and dropping empty groups afterwards keeps
+    # the keyword parsing out of the scan's filter.
     return (
-        touched.where(F.col("domain").isNotNull())
-        .groupBy("domain", "param")
-        .agg(F.count(F.lit(1)).alias("touches"))
+        touched.groupBy("domain", "param")
+        .agg(F.count("domain").alias("touches"))
+        .where(F.col("touches") > 0)
     )
 
 
@@ -508,9 +510,9 @@ def approx_top_search_keywords(
     hits, dictionary = _load(spark, tables_dir, config)
     touched = enrich.add_search_touch(hits.select("referrer"), dictionary)
     counts = (
-        touched.where(F.col("domain").isNotNull())
-        .groupBy("domain", "keyword")
-        .agg(F.count(F.lit(1)).alias("touches"))
+        touched.groupBy("domain", "keyword")
+        .agg(F.count("domain").alias("touches"))
+        .where(F.col("touches") > 0)
     )
     ordering = [F.col("touches").desc(), F.col("domain").asc(), F.col("keyword").asc()]
     top = counts.orderBy(*ordering).limit(k)
@@ -532,9 +534,13 @@ def approx_visitors_per_keyword(
     hits, dictionary = _load(spark, tables_dir, config)
     touched = enrich.add_search_touch(hits.select("ip", "referrer"), dictionary)
     return (
-        touched.where(F.col("domain").isNotNull())
-        .groupBy("domain", "keyword")
-        .agg(F.approx_count_distinct(clean(F.col("ip")), relative_error).alias("visitors"))
+        touched.groupBy("domain", "keyword")
+        .agg(
+            F.approx_count_distinct(clean(F.col("ip")), relative_error).alias("visitors"),
+            F.count("domain").alias("__touches"),
+        )
+        .where(F.col("__touches") > 0)
+        .drop("__touches")
     )
 
 
