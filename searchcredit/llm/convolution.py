@@ -25,7 +25,7 @@ class Blocks:
     """Texts as token ids: ``tokens[block, place, feature]``, and each text's first block (with the count last).
 
     A place may have several tokens, whose embeddings are added. Token 0 is empty.
-    Each text has at least one block and ends with as many empty ones as the widest filter overlaps.
+    Each text ends with at least as many empty blocks as the widest filter spans.
     """
 
     tokens: np.ndarray
@@ -69,8 +69,8 @@ class TextConvolution:
             found += table[texts.tokens[..., feature]]
         return found.reshape(len(texts.tokens), -1)
 
-    def _slide(self, x: np.ndarray, width: int) -> np.ndarray:
-        """The filters' values at each block; windows that would leave the array stay very low."""
+    def _slide(self, x: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
+        """The filters' values at each block; those whose window would leave the text are very low."""
         out = np.full((len(x), self.filters), -1e9, x.dtype)
         n = len(x) - width + 1
         if n > 0:
@@ -78,13 +78,14 @@ class TextConvolution:
             out[:n] = x[:n] @ kernel[0]
             for k in range(1, width):
                 out[:n] += x[k : k + n] @ kernel[k]
+                out[first[1:] - k] = -1e9
         return out
 
     def logits(self, texts: Blocks) -> np.ndarray:
         if len(texts.first) < 2:
             return np.zeros(0, np.float32)
         x = self._embed(texts)
-        pooled = [np.maximum(np.maximum.reduceat(self._slide(x, w), texts.first[:-1]) + self.weights[f"bias{w}"], 0) for w in self.widths]
+        pooled = [np.maximum(np.maximum.reduceat(self._slide(x, texts.first, w), texts.first[:-1]) + self.weights[f"bias{w}"], 0) for w in self.widths]
         return np.hstack(pooled) @ self.weights["out"] + self.weights["prior"][0] + self.shift
 
     def scores(self, texts: Blocks) -> np.ndarray:
@@ -96,7 +97,7 @@ class TextConvolution:
         found = {k: np.zeros_like(v) for k, v in w.items()}
         at, pooled = [], []
         for width in self.widths:
-            values = self._slide(x, width)
+            values = self._slide(x, texts.first, width)
             best = np.array([a + values[a:b].argmax(axis=0) for a, b in zip(texts.first[:-1], texts.first[1:], strict=True)])
             at.append(best)
             pooled.append(np.take_along_axis(values, best, axis=0) + w[f"bias{width}"])
