@@ -104,8 +104,9 @@ def shared_pieces(docs: DataFrame, kind: Passages) -> DataFrame:
 
     plain = docs.select(row_key(docs).alias("row_key"), docs["text"].cast("string").alias("text"))
     schema = f"row_key {plain.schema['row_key'].dataType.simpleString()}, pieces array<struct<{PIECE.replace(' ', ':').replace(',:', ',')}>>"
-    every = materialize(plain.mapInArrow(run, schema), "pieces").select("row_key", F.explode("pieces").alias("piece")).select("row_key", "piece.*")
-    repeated = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # worked out twice, which costs less than keeping a row for every piece in between
+    every = plain.mapInArrow(run, schema).select("row_key", F.explode("pieces").alias("piece")).select("row_key", "piece.*")
+    repeated = materialize(every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated_anchors")
     return materialize(every.join(repeated, "anchor", "left_semi"), "shared_pieces")
 
 
