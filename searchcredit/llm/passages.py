@@ -138,6 +138,8 @@ def repeated_windows(docs: DataFrame, kind: Passages, compare: Callable) -> Data
     cuts = texts.mapInArrow(cut, "anchor long, content long, copies long, lead smallint, text binary")
     grouped = cuts.repartition("anchor").sortWithinPartitions("anchor", "content")
     found = grouped.mapInArrow(compare, "anchor long, content long, flags binary").dropDuplicates(["anchor", "content"])
+    # written first, so that the join is free to split a passage which very many texts share
+    found = materialize(found, "repeated_windows")
     return shared.join(found, ["anchor", "content"]).groupBy("row_key").agg(F.collect_list(F.struct("start", "flags")).alias("found"))
 
 
