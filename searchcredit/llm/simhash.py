@@ -4,7 +4,7 @@ The search follows the general pigeonhole principle. Bits that tend to agree are
 into the same part, so that parts differ in how well they divide the corpus. Each
 part i gets its own threshold t[i], with sum(t[i] + 1) = distance + 1, so two
 fingerprints within the distance agree to t[i] bits in at least one part. Dynamic
-programming picks the thresholds with the fewest expected candidates; a part that
+programming picks the thresholds with the least expected work for candidates and probes; a part that
 divides badly gets -1 and is not probed at all.
 """
 
@@ -29,6 +29,8 @@ from searchcredit.sources.workspace import materialize
 PARTS = 4
 #: Fingerprints on which correlations and candidate counts are estimated.
 SAMPLE = 20_000
+#: What comparing two fingerprints costs, in rows shuffled.
+COMPARISON = 0.001
 #: Members of a bucket that are compared with each other; larger buckets go by shared neighbours.
 BUCKET = 2_000
 
@@ -113,7 +115,7 @@ def values(bits: np.ndarray, part: list[int]) -> np.ndarray:
 
 
 def allocate(sample: np.ndarray, parts: list[list[int]], distance: int) -> list[int]:
-    """Thresholds of the parts, -1 or more, with sum(t + 1) = distance + 1 and the fewest expected candidates."""
+    """Thresholds of the parts, -1 or more, with sum(t + 1) = distance + 1 and the least work for probes and candidates."""
     costs = []
     for part in parts:
         own = values(sample, part)
@@ -127,7 +129,7 @@ def allocate(sample: np.ndarray, parts: list[list[int]], distance: int) -> list[
                     at = np.minimum(np.searchsorted(found, other), max(len(found) - 1, 0))
                     near += float((counts * counts[at] * (found[at] == other)).sum()) if len(found) else 0
             probes = sum(len(list(combinations(range(len(part)), k))) for k in range(t + 1))
-            row.append(near + len(sample) * probes)
+            row.append(COMPARISON * near + len(sample) * probes)
         costs.append(row)
     best: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}
     for row in costs:
