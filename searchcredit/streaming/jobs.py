@@ -128,6 +128,9 @@ def keyword_revenue_stream(
     return _run(writer, available_now)
 
 
+#: Hit times from 2100 on are milliseconds or other mistakes.
+LATEST_HIT_TIME = 4_102_444_800
+
 HOURLY_SCHEMA = StructType(
     [
         StructField("window_start", TimestampType()),
@@ -148,15 +151,29 @@ def hourly_engine_revenue_stream(
     available_now: bool = True,
     config: AttributionConfig = DEFAULT_CONFIG,
     spread_to: int | None = None,
+    odd_times_dir: str | None = None,
 ) -> StreamingQuery:
     """Credited revenue per engine in hourly event-time windows.
 
     A watermark of ``lateness`` behind the latest purchase time closes
     windows, which are then appended once; purchases older than the
-    watermark are dropped. Purchases without a hit time have no window.
+    watermark are dropped. Purchases without a hit time, or with one from
+    LATEST_HIT_TIME on, have no window and don't move the watermark; with
+    ``odd_times_dir`` a second query, with a checkpoint of its own beside the
+    first, writes them to a table there.
     """
     credited = last_touch_stream(hits_stream, dictionary, config, spread_to)
-    timed = credited.where(F.col("hit_time").isNotNull()).withColumn(
+    plausible = F.coalesce(F.col("hit_time") < LATEST_HIT_TIME, F.lit(False))
+    if odd_times_dir:
+        odd = (
+            credited.where(~plausible)
+            .writeStream.format("parquet")
+            .option("path", odd_times_dir)
+            .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}-odd-times")
+            .outputMode("append")
+        )
+        _run(odd, available_now)
+    timed = credited.where(plausible).withColumn(
         "event_time", F.timestamp_seconds(F.col("hit_time"))
     )
     hourly = (

@@ -97,3 +97,41 @@ def test_hourly_windows_drop_late_purchases(spark, dictionary, scratch):
     rows = spark.read.schema(HOURLY_SCHEMA).parquet(out).collect()
     first_hour = [r for r in rows if r["window_start"] == dt.datetime.fromtimestamp(base, dt.timezone.utc).replace(tzinfo=None)]
     assert [(r["purchases"], r["revenue"]) for r in first_hour] == [(1, Decimal("10.00"))]
+
+
+def test_a_time_in_milliseconds_does_not_close_windows(spark, dictionary, scratch):
+    from searchcredit.streaming.jobs import HOURLY_SCHEMA, hourly_engine_revenue_stream
+    from tests.conftest import make_hits
+
+    base = 1_790_000_000 - 1_790_000_000 % 3600
+
+    def buy(seq, time):
+        return {"hit_seq": seq, "hit_time_gmt": str(time), "ip": "7.7.7.7", "event_list": "1", "product_list": "E;L;1;3;"}
+
+    touch = {"hit_seq": 1, "hit_time_gmt": str(base), "ip": "7.7.7.7", "referrer": "http://www.findwell.example/?q=lamp"}
+
+    def run(name, odd):
+        inbox, out = os.path.join(scratch, name, "inbox"), os.path.join(scratch, name, "out")
+        drops = [[touch, buy(2, base + 60), *odd], [buy(4, base + 120), buy(5, base + 9 * 3600)], [buy(6, base + 20 * 3600)]]
+        for i, rows in enumerate(drops):
+            make_hits(spark, rows).coalesce(1).write.parquet(os.path.join(inbox, f"drop-{i}"))
+            hourly_engine_revenue_stream(
+                read_hits_stream(spark, os.path.join(inbox, "*")), dictionary, out, f"{out}-checkpoint", odd_times_dir=f"{out}-odd"
+            )
+        windows = spark.read.schema(HOURLY_SCHEMA).parquet(out).collect()
+        return sorted(windows), [r["hit_seq"] for r in spark.read.schema(CREDITED_SCHEMA).parquet(f"{out}-odd").collect()]
+
+    plain, mistaken = run("plain", []), run("mistaken", [buy(3, (base + 90) * 1000)])
+    assert plain[0] == mistaken[0] and sum(r["purchases"] for r in plain[0]) == 3
+    assert (plain[1], mistaken[1]) == ([], [3])
+
+
+def test_a_table_of_many_files_streams_like_one_file(spark, data_dir, scratch):
+    from searchcredit.plans import queries
+
+    hits, _ = pipeline.load(spark, f"{data_dir}/sf0.001")
+    hits.repartition(3).write.parquet(os.path.join(scratch, "hits.parquet"))
+    for name in ("engine_hosts", "keyword_params"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    many = queries.last_touch_stream(spark, scratch).collect()
+    assert many and sorted(many) == sorted(queries.last_touch_stream(spark, f"{data_dir}/sf0.001").collect())
