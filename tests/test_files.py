@@ -133,3 +133,31 @@ def test_file_names_with_spaces_plus_and_percent(spark, scratch):
         fh.write("\t".join(HIT_COLUMNS) + "\n1\t\t\t9.9.9.9\n")
     assert [r["file_name"] for r in scan_hits(spark, folder).collect()] == ["day 1/a b+c%d.tsv"]
     assert [r["file_name"] for r in scan_hits_by_header(spark, folder).collect()] == ["day 1/a b+c%d.tsv"]
+
+
+def test_wide_files_keep_every_known_column(spark, scratch):
+    # A made-up export with sixty columns of its own before the known ones.
+    header = [f"custom{i}" for i in range(60)] + list(HIT_COLUMNS)
+    with open(os.path.join(scratch, "wide.tsv"), "w") as out:
+        out.write("\t".join(header) + "\n" + "\t".join(f"v{i}" for i in range(72)) + "\n")
+    row = scan_hits_by_header(spark, scratch).first()
+    assert [row[c] for c in HIT_COLUMNS] == [f"v{i}" for i in range(60, 72)]
+
+
+def test_one_file_as_input_location(spark, scratch):
+    _write(scratch)
+    path = os.path.join(scratch, "a/2026-10-01/one.tsv")
+    assert {r["file_name"] for r in scan_hits(spark, path).collect()} == {"one.tsv"}
+
+
+def test_loading_again_with_a_new_checkpoint_adds_nothing(spark, scratch):
+    from searchcredit.sources.ingest import ingest_hit_files, read_loaded_hits
+
+    inbox, table = os.path.join(scratch, "inbox"), os.path.join(scratch, "table")
+    os.makedirs(inbox)
+    _write(inbox)
+    counts = []
+    for checkpoint in ("first", "first", "second"):
+        ingest_hit_files(spark, inbox, table, os.path.join(scratch, checkpoint))
+        counts.append(read_loaded_hits(spark, table).count())
+    assert counts[0] and len(set(counts)) == 1
