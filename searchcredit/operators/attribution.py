@@ -23,12 +23,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from searchcredit.config import DEFAULT_CONFIG, AttributionConfig
 
 TIME = "time"
 ARRIVAL = "arrival"
-_FIRST_BUCKET = -(2**63)
+#: Slices of hits without a time lie far below those of any time.
+_UNTIMED_BUCKETS = -(2**62)
 TOUCH_FIELDS = ("domain", "keyword", "hit_seq", "hit_time")
 
 
@@ -59,15 +61,19 @@ def order_key(order: str) -> Column:
 def slice_column(df: DataFrame, order: str, config: AttributionConfig) -> Column:
     """The ordered slice of each hit's visitor timeline.
 
-    Event-time slices are fixed spans of ``time_bucket_seconds`` (hits
-    without a time form the first slice). Arrival slices split the
+    Event-time slices are fixed spans of ``time_bucket_seconds``. Hits without
+    a time come first, in slices of ``rows_per_slice`` arrival positions where
+    those are numbers, else in one. Arrival slices split the
     ``hit_seq`` range of ``df`` into equal ranges, ``arrival_buckets`` of them
     or one per ``rows_per_slice`` rows if that is more; the range and row
     count are read with one small aggregate.
     """
     if order == TIME:
         span = F.lit(config.time_bucket_seconds)
-        return F.coalesce(F.floor(F.col("hit_time") / span), F.lit(_FIRST_BUCKET))
+        untimed = F.lit(_UNTIMED_BUCKETS)
+        if isinstance(df.schema["hit_seq"].dataType, IntegralType):
+            untimed += F.floor(F.col("hit_seq") / F.lit(config.rows_per_slice))
+        return F.coalesce(F.floor(F.col("hit_time") / span), untimed)
     bounds = df.agg(
         F.min("hit_seq").alias("lo"), F.max("hit_seq").alias("hi"), F.count(F.lit(1)).alias("n")
     ).first()

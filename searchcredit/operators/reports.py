@@ -45,28 +45,34 @@ def revenue_band(revenue: Column, per_octave: int = 64) -> Column:
 def rank_by_revenue(totals: DataFrame) -> DataFrame:
     """Add ``position`` 1..n: revenue descending, then domain, then keyword.
 
-    Exact and distributed: each revenue band is ranked in its own window
-    partition, and a band's first position comes from a running count over
-    one row per band (a table bounded by the number of possible bands, so it
-    is broadcast). Equal revenues share a band, so the order across bands is
-    the revenue order.
+    Exact and distributed: rows that agree in revenue, domain and the start of
+    the keyword are ranked in a window of their own, so a common revenue is
+    split too. Where such a group starts comes from running counts, first over
+    the groups of a revenue band, then over one row per band (a table bounded
+    by the number of possible bands, so it is broadcast). Equal revenues share
+    a band, so the order across bands is the revenue order.
     """
-    banded = totals.withColumn("__band", revenue_band(F.col("revenue")))
-    sizes = banded.groupBy("__band").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select(
+    group = ["revenue", "domain", "__head"]
+    headed = totals.withColumn("__head", F.left(F.col("keyword"), F.lit(3)))
+    groups = headed.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
+    groups = groups.withColumn("__band", revenue_band(F.col("revenue")))
+    bands = groups.groupBy("__band").agg(F.sum("__n").alias("__size"))
+    bands = bands.select(
         "__band",
         (
-            F.sum("__n").over(Window.orderBy(F.col("__band").desc())) - F.col("__n")
-        ).alias("__before"),
+            F.sum("__size").over(Window.orderBy(F.col("__band").desc())) - F.col("__size")
+        ).alias("__above"),
     )
     in_band = Window.partitionBy("__band").orderBy(
-        F.col("revenue").desc(), F.col("domain").asc(), F.col("keyword").asc()
+        F.col("revenue").desc(), F.col("domain").asc(), F.col("__head").asc()
     )
-    ranked = banded.withColumn("__pos", F.row_number().over(in_band)).join(
-        F.broadcast(offsets), "__band"
+    starts = groups.withColumn("__before", F.sum("__n").over(in_band) - F.col("__n")).join(
+        F.broadcast(bands), "__band"
     )
+    in_group = Window.partitionBy(*group).orderBy(F.col("keyword").asc())
+    ranked = headed.withColumn("__pos", F.row_number().over(in_group)).join(starts, group)
     return ranked.select(
-        (F.col("__before") + F.col("__pos")).cast("int").alias("position"),
+        (F.col("__above") + F.col("__before") + F.col("__pos")).cast("int").alias("position"),
         "domain",
         "keyword",
         "revenue",

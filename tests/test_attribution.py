@@ -33,17 +33,15 @@ def totals(spark, dictionary, rows, order):
 @pytest.mark.parametrize(
     "rows,expected",
     [
-        ([touch("ipod", "1000"), buy(290, "2000")], {("findwell.example", "ipod"): "290"}),
-        ([buy(290, "2000") | {"referrer": "http://shop.example/cart"}], {}),
+        # A gardener compares two engines over a week and buys twice.
         (
-            [touch("zune", "1", "a"), touch("zune", "2", "b"), buy(100, "3", "a"), buy(150, "4", "b")],
-            {("findwell.example", "zune"): "250"},
+            [touch("hose", "100"), touch("reel", "200", engine=SEEK), buy("24.99", "300"), touch("hose", "400"), buy("8.01", "500")],
+            {("seekly.example", "reel"): "24.99", ("findwell.example", "hose"): "8.01"},
         ),
-        (
-            [touch("headphones", "1"), touch("headphones", "2", engine=SEEK), buy(199, "3")],
-            {("seekly.example", "headphones"): "199"},
-        ),
-        ([touch("nano", "1"), {"ip": "1.1.1.1", "hit_time_gmt": "2"}, buy(99, "3")], {("findwell.example", "nano"): "99"}),
+        # Two people at different addresses; only one of them ever searched.
+        ([touch("soap", "10", "10.0.0.8"), buy("3.50", "20", "10.0.0.9"), buy("2.25", "30", "10.0.0.8")], {("findwell.example", "soap"): "2.25"}),
+        # Buying first and searching later earns the search nothing.
+        ([buy("60", "10"), touch("saw", "20")], {}),
         ([touch("a", "999"), buy(10, "1000")], {("findwell.example", "a"): "10"}),
         ([touch("a", "5") | buy(10, "5")], {("findwell.example", "a"): "10"}),
         (
@@ -146,3 +144,13 @@ def test_rounding_is_half_up_once(spark, dictionary):
     rows = [touch("a", "1"), buy("1.0025", "2"), buy("1.0025", "3"), buy("0.67", "4")]
     got = totals(spark, dictionary, rows, "time")
     assert got == {("findwell.example", "a"): Decimal("2.68")}
+
+
+def test_a_visitor_without_times_is_sliced(spark, dictionary):
+    config = AttributionConfig(rows_per_slice=10)
+    rows = [touch("a", None)] + [buy(1, "n/a") for _ in range(99)] + [buy(5, "7")]
+    enriched = enrich_hits(make_hits(spark, rows), dictionary)
+    slices = enriched.groupBy(attribution.slice_column(enriched, "time", config)).count()
+    assert slices.agg(F.max("count")).first()[0] <= 10
+    credited = attribution.credit_last_touch(enriched, "time", config)
+    assert credited.where("credit.keyword = 'a'").count() == len(rows)

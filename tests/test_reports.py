@@ -36,3 +36,15 @@ def test_top_keywords_per_engine_matches_sorted(spark):
         mine = sorted((r for r in rows if r[0] == domain), key=lambda r: (-r[2], r[1]))[:10]
         want += [(domain, i + 1, k, v) for i, (_, k, v) in enumerate(mine)]
     assert got == sorted(want)
+
+
+def test_many_equal_revenues_rank_exactly(spark):
+    from decimal import Decimal
+
+    from searchcredit.operators.reports import rank_by_revenue
+
+    rows = [(f"e{i % 3}.example", f"{i * 7919 % 1000:03d}é{i}", Decimal("19.99") if i % 50 else Decimal(i)) for i in range(2000)]
+    totals = spark.createDataFrame(rows, "domain string, keyword string, revenue decimal(38,2)")
+    ranked = sorted(rank_by_revenue(totals).collect())
+    want = sorted(rows, key=lambda r: (-r[2], r[0], r[1].encode()))
+    assert [tuple(r) for r in ranked] == [(i + 1, *r) for i, r in enumerate(want)]
