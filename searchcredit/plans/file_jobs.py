@@ -19,12 +19,14 @@ from searchcredit.operators.attribution import ARRIVAL, TIME
 from searchcredit.plans import pipeline
 from searchcredit.plans.report_file import write_report
 from searchcredit.sources.dictionary import SearchDictionary
+from searchcredit.sources.workspace import materialize
 from searchcredit.sources.tsv import scan_hits, scan_hits_by_header
 
 
 def _ranked(hits: DataFrame, dictionary, order, config) -> DataFrame:
     att = pipeline.attributed_purchases(hits, dictionary, order, config)
-    return reports.rank_by_revenue(reports.keyword_revenue(att))
+    # stored, as both the report file and the caller read it
+    return materialize(reports.rank_by_revenue(reports.keyword_revenue(att)), "ranked_report")
 
 
 def keyword_revenue_file_job(

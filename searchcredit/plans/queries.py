@@ -20,6 +20,7 @@ from searchcredit.functions.text import clean
 from searchcredit.operators import attribution, enrich, quality, reports
 from searchcredit.operators.attribution import ARRIVAL, TIME
 from searchcredit.plans import pipeline
+from searchcredit.sources import files
 from searchcredit.sources.tables import read_hits
 from searchcredit.sources.workspace import new_job_dir
 
@@ -527,16 +528,22 @@ def approx_top_search_keywords(
 def approx_visitors_per_keyword(
     spark: SparkSession,
     tables_dir: str,
-    relative_error: float = 0.01,
+    log_size: int = 14,
     config: Config = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Estimated distinct visitors per searched pair (HyperLogLog++)."""
+    """Estimated distinct visitors per searched pair.
+
+    A HyperLogLog sketch of ``2**log_size`` registers, which counts small sets
+    almost exactly and is within about 1% for large ones.
+    """
     hits, dictionary = _load(spark, tables_dir, config)
     touched = enrich.add_search_touch(hits.select("ip", "referrer"), dictionary)
+    # sketches skip empty strings, and the pooled missing address is one
+    visitor = F.concat(F.lit("="), clean(F.col("ip")))
     return (
         touched.groupBy("domain", "keyword")
         .agg(
-            F.approx_count_distinct(clean(F.col("ip")), relative_error).alias("visitors"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(visitor, F.lit(log_size))).alias("visitors"),
             F.count("domain").alias("__touches"),
         )
         .where(F.col("__touches") > 0)
@@ -635,8 +642,9 @@ def validate_hits(
         "status", F.when(F.size("reasons") > 0, "quarantined").otherwise("accepted")
     )
     checked.write.partitionBy("status").parquet(path)
-    quarantined = spark.read.parquet(f"{path}/status=quarantined")
-    return quality.validation_reasons(quarantined)
+    # read with its schema, as a table without problems, or without rows, has no such folder
+    written = spark.read.schema(checked.schema).parquet(path)
+    return quality.validation_reasons(written.where(F.col("status") == "quarantined"))
 
 
 def out_of_order_hits(
@@ -710,6 +718,10 @@ def write_report(
 def _stream_source(spark: SparkSession, tables_dir: str):
     from searchcredit.streaming.attribution import read_hits_stream
 
+    table = f"{tables_dir.rstrip('/')}/hits.parquet"
+    if files.is_dir(spark, table):
+        return read_hits_stream(spark, table)
+    # a stream reads folders only, so a table of one file is picked out of its own
     return read_hits_stream(spark, tables_dir, glob="hits.parquet")
 
 

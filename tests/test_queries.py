@@ -5,6 +5,7 @@ import decimal
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from searchcredit.plans import duckdb_sql, queries
 
@@ -99,3 +100,23 @@ def test_sampled_revenue_is_scaled(spark, data_dir):
     full = queries.sampled_keyword_revenue(spark, folder, fraction=1.0).collect()
     exact = queries.keyword_revenue(spark, folder).collect()
     assert sorted((r["domain"], r["keyword"], r["revenue"]) for r in full) == sorted(tuple(r) for r in exact)
+
+
+def test_hits_without_problems_validate(spark, data_dir, scratch):
+    from tests.conftest import make_hits
+
+    for name, rows in (("clean", [{"ip": "1.2.3.4", "hit_time_gmt": "1790000000"}]), ("empty", [])):
+        make_hits(spark, rows).write.parquet(f"{scratch}/{name}/hits.parquet")
+        assert queries.validate_hits(spark, f"{scratch}/{name}").count() == 0
+
+
+def test_visitor_estimates_are_close_for_every_keyword(spark, data_dir):
+    from searchcredit.functions.text import clean
+    from searchcredit.operators.enrich import add_search_touch
+    from searchcredit.plans import pipeline
+
+    hits, dictionary = pipeline.load(spark, f"{data_dir}/sf0.1")
+    touches = add_search_touch(hits, dictionary).where("domain is not null")
+    exact = touches.groupBy("domain", "keyword").agg(F.countDistinct(clean(F.col("ip"))).alias("exact"))
+    both = exact.join(queries.approx_visitors_per_keyword(spark, f"{data_dir}/sf0.1"), ["domain", "keyword"], "full")
+    assert both.where("coalesce(abs(visitors - exact) > 0.05 * exact, true)").count() == 0

@@ -12,14 +12,12 @@ from tests.conftest import ENGINES, PARAMS, make_hits
 
 # Made-up referrers (hosts, user-info and keywords are invented for the test).
 CASES = [
-    ("http://www.findwell.example/search?q=Ipod", "findwell.example", "ipod"),
-    ("http://search.lookabout.example/search?p=cd+player", "lookabout.example", "cd player"),
-    ("http://www.seekly.example/search?q=Zune&form=QBLH", "seekly.example", "zune"),
-    ("http://search.msq.example/results.aspx?q=Xbox", "seekly.example", "xbox"),
-    ("http://shop.example/cart/", None, None),
-    ("http://www.findwell.example/", None, None),
-    ("", None, None),
-    (None, None, None),
+    ("https://askwise.example/de/alles?seite=3&searchTerm=Garten+Stuhl&sort=", "askwise.example", "garten stuhl"),
+    ("http://search.msq.example?keyword=1%2F2%22+PIPE", "seekly.example", "1/2\" pipe"),
+    ("ftp://search.lookabout.example/?text=Kettle;red", "lookabout.example", "kettle;red"),
+    ("https://forum.garden.example/thread?query=benches", None, None),
+    ("https://askwise.example/topics?sort=new&lang=en", None, None),
+    (" \t ", None, None),
     ("https://u:p@WWW.Findwell.CO.Example:443/?q=A#top", "findwell.example", "a"),
     ("//askwise.example?q=x", "askwise.example", "x"),
     ("www.findwell.example/s?q=x", None, None),
@@ -42,6 +40,11 @@ CASES = [
 ]
 
 
+def test_hits_without_referrer_have_no_touch(spark, dictionary):
+    hits = make_hits(spark, [{"referrer": missing} for missing in (None, "")])
+    assert add_search_touch(hits, dictionary).where("domain is null and keyword is null").count() == 2
+
+
 @pytest.mark.parametrize("referrer,domain,keyword", CASES)
 def test_touch_cases(spark, dictionary, referrer, domain, keyword):
     hits = make_hits(spark, [{"referrer": referrer}])
