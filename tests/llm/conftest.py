@@ -2,8 +2,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-
-
 @pytest.fixture
 def documents(spark: SparkSession):
     """Builds a document table from texts; ids count up from 0."""
