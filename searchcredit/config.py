@@ -68,7 +68,7 @@ MONEY_2DP = "decimal(38,2)"
 class AttributionConfig:
     """Tunable behaviour of the attribution jobs.
 
-    ``time_bucket_seconds`` and ``arrival_buckets`` split each visitor's
+    ``time_bucket_seconds`` and ``rows_per_slice`` split each visitor's
     timeline into ordered slices so that one very busy address (a proxy, the
     pooled blank address) is spread over many tasks instead of one.
     """
@@ -82,7 +82,6 @@ class AttributionConfig:
     # Hosts of the shop itself; their referrers are internal navigation.
     own_hosts: tuple[str, ...] = ("shop.example",)
     time_bucket_seconds: int = 3600
-    arrival_buckets: int = 1024
     rows_per_slice: int = 1_000_000
     # Dictionaries up to this many rows are inlined as literal maps; larger
     # host dictionaries are joined instead.

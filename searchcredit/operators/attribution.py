@@ -4,8 +4,8 @@ Last-touch attribution is a running "last non-null value" over each
 visitor's timeline. Partitioning the window by visitor alone would put a
 proxy address, or the pooled blank address, into a single task, which no
 amount of adaptive execution can split. The timeline is therefore cut into
-ordered slices (``bucket``): fixed spans of hit time for event-time order,
-equal ranges of ``hit_seq`` for arrival order.
+ordered slices (``bucket``): spans of hit time for event-time order, equal
+ranges of ``hit_seq`` for arrival order.
 
 1. A window over ``(ip, bucket)`` gives each hit the latest touch inside its
    slice.
@@ -31,6 +31,8 @@ TIME = "time"
 ARRIVAL = "arrival"
 #: Slices of hits without a time lie far below those of any time.
 _UNTIMED_BUCKETS = -(2**62)
+#: The slice of touches from before the hits at hand.
+_BEFORE_ALL = -(2**63)
 TOUCH_FIELDS = ("domain", "keyword", "hit_seq", "hit_time")
 
 
@@ -61,28 +63,24 @@ def order_key(order: str) -> Column:
 def slice_column(df: DataFrame, order: str, config: AttributionConfig) -> Column:
     """The ordered slice of each hit's visitor timeline.
 
-    Event-time slices are fixed spans of ``time_bucket_seconds``. Hits without
-    a time come first, in slices of ``rows_per_slice`` arrival positions where
-    those are numbers, else in one. Arrival slices split the
-    ``hit_seq`` range of ``df`` into equal ranges, ``arrival_buckets`` of them
-    or one per ``rows_per_slice`` rows if that is more; the range and row
-    count are read with one small aggregate.
+    Arrival slices are ranges of ``rows_per_slice`` values of ``hit_seq``,
+    which hold no more hits than that however sparse the values are.
+    Event-time slices are spans of ``time_bucket_seconds``, or shorter ones
+    where the busiest span of ``df`` holds more than ``rows_per_slice`` hits
+    (counted with one small aggregate). Hits without a time come first, in
+    slices by arrival where ``hit_seq`` is a number, else in one.
     """
-    if order == TIME:
-        span = F.lit(config.time_bucket_seconds)
-        untimed = F.lit(_UNTIMED_BUCKETS)
-        if isinstance(df.schema["hit_seq"].dataType, IntegralType):
-            untimed += F.floor(F.col("hit_seq") / F.lit(config.rows_per_slice))
-        return F.coalesce(F.floor(F.col("hit_time") / span), untimed)
-    bounds = df.agg(
-        F.min("hit_seq").alias("lo"), F.max("hit_seq").alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None:
-        return F.lit(0).cast("bigint")
-    slices = max(config.arrival_buckets, -(-int(bounds["n"]) // config.rows_per_slice))
-    width = max(1, -(-(int(hi) - int(lo) + 1) // slices))
-    return F.floor((F.col("hit_seq") - F.lit(lo)) / F.lit(width)).cast("bigint")
+    by_arrival = F.floor(F.col("hit_seq") / F.lit(config.rows_per_slice))
+    if order == ARRIVAL:
+        return by_arrival
+    in_span = F.floor(F.col("hit_time") / F.lit(config.time_bucket_seconds)).alias("span")
+    counts = df.where(F.col("hit_time").isNotNull()).groupBy(in_span).count()
+    busiest = counts.agg(F.max("count")).first()[0] or 1
+    span = max(1, config.time_bucket_seconds // -(-busiest // config.rows_per_slice))
+    untimed = F.lit(_UNTIMED_BUCKETS)
+    if isinstance(df.schema["hit_seq"].dataType, IntegralType):
+        untimed += by_arrival
+    return F.coalesce(F.floor(F.col("hit_time") / F.lit(span)), untimed)
 
 
 def touch_struct() -> Column:
@@ -99,13 +97,17 @@ def touch_struct() -> Column:
 
 
 def credit_last_touch(
-    enriched: DataFrame, order: str = TIME, config: AttributionConfig = DEFAULT_CONFIG
+    enriched: DataFrame,
+    order: str = TIME,
+    config: AttributionConfig = DEFAULT_CONFIG,
+    before: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``credit``: the latest touch at or before each hit in the visitor's
     order, as ``struct(domain, keyword, hit_seq, hit_time)``, or null.
 
     ``enriched`` needs ``ip`` (cleaned), ``hit_seq``, ``hit_time``, ``domain``
-    and ``keyword``.
+    and ``keyword``. ``before`` may hold each visitor's latest touch from before
+    all of these hits, with the columns of :func:`visitor_last_touch`.
     """
     _check_order(order)
     df = enriched.withColumn("__touch", touch_struct()).withColumn(
@@ -123,6 +125,9 @@ def credit_last_touch(
             "__slice_last"
         )
     )
+    if before is not None:
+        first = F.lit(_BEFORE_ALL).alias("__bucket")
+        slices = slices.union(before.select("ip", first, F.struct(*TOUCH_FIELDS)))
     earlier = (
         Window.partitionBy("ip")
         .orderBy("__bucket")
@@ -194,3 +199,11 @@ def visitor_last_touch(enriched: DataFrame, order: str = TIME) -> DataFrame:
         .where(F.col("__touches") > 0)
     )
     return last.select("ip", *[F.col(f"t.{f}").alias(f) for f in TOUCH_FIELDS])
+
+
+def later_touches(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two tables of visitors' last touches as one; ``after`` wins where both know a visitor."""
+    both = before.select("ip", F.struct(*TOUCH_FIELDS).alias("t"), F.lit(0).alias("age")).union(
+        after.select("ip", F.struct(*TOUCH_FIELDS), F.lit(1))
+    )
+    return both.groupBy("ip").agg(F.max_by("t", "age").alias("t")).select("ip", "t.*")

@@ -54,23 +54,16 @@ def run_once(
     new = hits.where(F.col("hit_seq") <= mark)
     if previous is not None:
         new = new.where(F.col("hit_seq") > previous)
-    enriched = enrich_hits(new, dictionary, config)
+    # Read by the sliced window, the slice summary and the new visitor state:
+    # written once.
+    enriched = materialize(enrich_hits(new, dictionary, config), "incremental_enriched")
+    touches = attribution.visitor_last_touch(enriched, ARRIVAL)
+    before = None
     if previous is not None:
-        carried = spark.read.parquet(f"{state_dir}/touches/mark={previous}").select(
-            "ip",
-            "hit_seq",
-            "hit_time",
-            "domain",
-            "keyword",
-            F.lit(False).alias("is_purchase"),
-            F.lit(0).cast(MONEY).alias("revenue"),
-        )
-        enriched = carried.unionByName(enriched)
-    # Read by the slice bounds, the sliced window, the slice summary and the
-    # new visitor state: written once.
-    enriched = materialize(enriched, "incremental_enriched")
+        before = spark.read.parquet(f"{state_dir}/touches/mark={previous}")
+        touches = attribution.later_touches(before, touches)
     credited = attribution.credited_purchases(
-        attribution.credit_last_touch(enriched, ARRIVAL, config)
+        attribution.credit_last_touch(enriched, ARRIVAL, config, before)
     )
     fresh = credited.groupBy(
         F.col("credit.domain").alias("domain"), F.col("credit.keyword").alias("keyword")
@@ -81,7 +74,6 @@ def run_once(
         F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("purchases").alias("purchases")
     )
     totals.write.mode("overwrite").parquet(f"{state_dir}/totals/mark={mark}")
-    touches = attribution.visitor_last_touch(enriched, ARRIVAL)
     touches.write.mode("overwrite").parquet(f"{state_dir}/touches/mark={mark}")
     spark.createDataFrame([(mark, previous)], "mark bigint, previous bigint").write.mode(
         "overwrite"

@@ -69,8 +69,20 @@ def attributed_purchases(
     """Credited purchases: ``hit_seq, domain, keyword, revenue`` plus ``ip``,
     ``hit_time``, the full ``credit`` and the ``keep`` columns."""
     enriched = enriched_table(hits, dictionary, config, keep, touches_and_sales_only=True)
+    return purchases_with_credit(enriched, order, config, keep)
+
+
+def purchases_with_credit(
+    enriched: DataFrame,
+    order: str = TIME,
+    config: AttributionConfig = DEFAULT_CONFIG,
+    keep: tuple[str, ...] = (),
+    before: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`attributed_purchases` of hits that are enriched already; ``before`` as in
+    :func:`~searchcredit.operators.attribution.credit_last_touch`."""
     credited = attribution.credited_purchases(
-        attribution.credit_last_touch(enriched, order, config)
+        attribution.credit_last_touch(enriched, order, config, before)
     )
     return credited.select(
         "hit_seq",

@@ -379,11 +379,12 @@ def attribution_order_diff(
     spark: SparkSession, tables_dir: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """Pairs whose rounded revenue differs between time and arrival order."""
-    by_time = keyword_revenue(spark, tables_dir, TIME, config).withColumnRenamed(
-        "revenue", "by_time"
-    )
-    by_arrival = keyword_revenue(spark, tables_dir, ARRIVAL, config).withColumnRenamed(
-        "revenue", "by_arrival"
+    hits, dictionary = _load(spark, tables_dir, config)
+    enriched = pipeline.enriched_table(hits, dictionary, config, touches_and_sales_only=True)
+    by_time, by_arrival = (
+        reports.keyword_revenue(pipeline.purchases_with_credit(enriched, order, config))
+        .withColumnRenamed("revenue", f"by_{order}")
+        for order in (TIME, ARRIVAL)
     )
     zero = F.lit(0).cast(MONEY_2DP)
     both = by_time.join(by_arrival, ["domain", "keyword"], "full_outer").select(
@@ -728,7 +729,7 @@ def _stream_source(spark: SparkSession, tables_dir: str):
 def last_touch_stream(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Stream the hit table through the stateful attribution and return the
+    """Stream the hit table through the attribution and return the
     appended credited purchases: ``hit_seq, domain, keyword, revenue``."""
     from searchcredit.sources.dictionary import SearchDictionary
     from searchcredit.streaming.jobs import credited_purchases_to_table

@@ -1,20 +1,22 @@
 """Streaming last-touch attribution.
 
-Hits arrive in micro-batches. Each visitor keeps one latest touch in keyed
-state that never expires; a purchase is credited, once, with the touch
-current at its position in stream order (batch order, then hit_seq within a
-batch). Output is append-only, so a late touch never revises what was
-already emitted.
-
-Only engine referrers and purchases reach the state operator; other hits
-cannot change the result.
+Hits arrive in micro-batches. A purchase is credited, once, with the
+visitor's touch current at its position in stream order (batch order, then
+hit_seq within a batch). Output is append-only, so a late touch never revises
+what was already emitted.
+
+Each batch is credited like a table, in slices of the visitors' timelines, so
+a very busy visitor spreads over many tasks. Only each visitor's latest touch
+passes from batch to batch, in a small table that never expires.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import (
     DecimalType,
     LongType,
@@ -25,7 +27,9 @@ from pyspark.sql.types import (
 
 from searchcredit.config import DEFAULT_CONFIG, HIT_TABLE_SCHEMA, AttributionConfig
 from searchcredit.functions import events, referrers
+from searchcredit.operators import attribution
 from searchcredit.operators.enrich import enrich_hits
+from searchcredit.plans.pipeline import purchases_with_credit
 from searchcredit.sources.dictionary import SearchDictionary
 
 CREDITED_SCHEMA = StructType(
@@ -38,13 +42,8 @@ CREDITED_SCHEMA = StructType(
         StructField("hit_time", LongType()),
     ]
 )
-TOUCH_STATE_SCHEMA = StructType(
-    [
-        StructField("domain", StringType()),
-        StructField("keyword", StringType()),
-        StructField("hit_seq", LongType()),
-    ]
-)
+#: Every so many batches all visitors' touches are written, else only those that changed.
+FULL_EVERY = 20
 
 
 def read_hits_stream(
@@ -59,69 +58,37 @@ def read_hits_stream(
     return reader.parquet(path)
 
 
-def _credit_function():
-    """The per-visitor state function, self-contained so that Python workers
-    need nothing but pandas and numpy to run it."""
-
-    def credit(key, frames, state):
-        import numpy as np
-        import pandas as pd
-
-        parts = [f for f in frames if len(f)]
-        if not parts:
-            return
-        df = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        carried = state.get if state.exists else None
-        order = np.argsort(df["hit_seq"].to_numpy(), kind="stable")
-        seq = df["hit_seq"].to_numpy()[order]
-        domain = df["domain"].to_numpy(dtype=object)[order]
-        keyword = df["keyword"].to_numpy(dtype=object)[order]
-        paying = df["paying"].to_numpy(dtype=bool)[order]
-        touch = ~pd.isna(domain)
-        # Index of the latest touch at or before each row in this batch.
-        latest = np.maximum.accumulate(np.where(touch, np.arange(len(seq)), -1))
-        if touch.any():
-            t = int(latest[-1])
-            state.update((domain[t], keyword[t], int(seq[t])))
-        own = latest >= 0
-        emit = paying & (own | (carried is not None))
-        if not emit.any():
-            return
-        pick = np.maximum(latest, 0)
-        out_domain = np.where(own, domain[pick], carried[0] if carried else None)
-        out_keyword = np.where(own, keyword[pick], carried[1] if carried else None)
-        rows = order[emit]
-        yield pd.DataFrame(
-            {
-                "hit_seq": seq[emit],
-                "domain": out_domain[emit],
-                "keyword": out_keyword[emit],
-                "revenue": df["revenue"].to_numpy(dtype=object)[rows],
-                "ip": key[0],
-                "hit_time": df["hit_time"].astype("Int64").to_numpy()[rows],
-            }
-        )
-
-    return credit
-
-
-def last_touch_stream(
+def touches_before(spark: SparkSession, touches_dir: str, batch_id: int) -> DataFrame | None:
+    """Each visitor's latest touch from the batches before ``batch_id``, or None for the first."""
+    if batch_id == 0:
+        return None
+    full = (batch_id - 1) // FULL_EVERY * FULL_EVERY
+    paths = [f"{touches_dir}/version={v}" for v in range(full, batch_id)]
+    found = spark.read.option("basePath", touches_dir).parquet(*paths)
+    latest = F.max_by(F.struct(*attribution.TOUCH_FIELDS), "version").alias("t")
+    return found.groupBy("ip").agg(latest).select("ip", "t.*")
+
+
+def credit_stream(
     hits_stream: DataFrame,
     dictionary: SearchDictionary,
+    touches_dir: str,
+    write: Callable[[DataFrame, int], None],
     config: AttributionConfig = DEFAULT_CONFIG,
     spread_to: int | None = None,
-) -> DataFrame:
-    """Credited purchases of a hit stream, emitted once each.
+) -> DataStreamWriter:
+    """A stream that passes each batch's credited purchases to ``write``, with the batch's id.
 
-    Columns: ``hit_seq, domain, keyword, revenue, ip, hit_time``.
+    Their columns are those of CREDITED_SCHEMA. After a failure a batch may come
+    again, with the same rows, so ``write`` must replace or keep what it wrote.
+    ``touches_dir`` belongs to the stream's checkpoint.
 
     ``spread_to`` spreads each micro-batch over that many tasks before the
     keyword parsing, for sources whose batches arrive in few splits.
     """
     # Only engine referrers and purchases can matter. This test is cheap (a
     # host lookup and a code match), so it can run where the batch is read;
-    # the keyword parsing happens on the survivors, and the state function
-    # skips any that turn out to be neither a touch nor a paying purchase.
+    # the keyword parsing happens on the survivors.
     host = referrers.url_host(referrers.url_text(F.col("referrer")))
     engine = dictionary.engine_expr(host)
     maybe_touch = (engine if engine is not None else host).isNotNull()
@@ -130,20 +97,18 @@ def last_touch_stream(
     if spread_to:
         needed = ("hit_seq", "ip", "hit_time_gmt", "referrer", "event_list", "product_list")
         candidates = candidates.select(*needed).repartition(spread_to)
-    enriched = enrich_hits(candidates, dictionary, config)
-    relevant = enriched.select(
-        "ip",
-        "hit_seq",
-        "hit_time",
-        "domain",
-        "keyword",
-        "revenue",
-        (F.col("is_purchase") & (F.col("revenue") > 0)).alias("paying"),
-    )
-    return relevant.groupBy("ip").applyInPandasWithState(
-        _credit_function(),
-        outputStructType=CREDITED_SCHEMA,
-        stateStructType=TOUCH_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+
+    def credit(batch: DataFrame, batch_id: int) -> None:
+        before = touches_before(batch.sparkSession, touches_dir, batch_id)
+        enriched = enrich_hits(batch, dictionary, config).persist()
+        try:
+            credited = purchases_with_credit(enriched, attribution.ARRIVAL, config, before=before)
+            write(credited.select(*CREDITED_SCHEMA.names), batch_id)
+            touches = attribution.visitor_last_touch(enriched, attribution.ARRIVAL)
+            if before is not None and batch_id % FULL_EVERY == 0:
+                touches = attribution.later_touches(before, touches)
+            touches.write.mode("overwrite").parquet(f"{touches_dir}/version={batch_id}")
+        finally:
+            enriched.unpersist()
+
+    return candidates.writeStream.foreachBatch(credit)

@@ -6,6 +6,8 @@ continues where the last run stopped, neither losing nor repeating output.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +24,7 @@ from searchcredit.config import DEFAULT_CONFIG, MONEY, AttributionConfig
 from searchcredit.operators.reports import money
 from searchcredit.sources import files
 from searchcredit.sources.dictionary import SearchDictionary
-from searchcredit.streaming.attribution import last_touch_stream
+from searchcredit.streaming.attribution import CREDITED_SCHEMA, credit_stream
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
@@ -43,18 +45,26 @@ def credited_purchases_to_table(
     config: AttributionConfig = DEFAULT_CONFIG,
     spread_to: int | None = None,
 ) -> StreamingQuery:
-    """Append each batch's credited purchases to a parquet table.
+    """Append each batch's credited purchases to a parquet table, in a folder of its own.
 
-    The file sink commits each batch once, so a restart repeats nothing.
+    A folder appears whole and once, so neither a restart nor a reader that
+    follows the table sees a purchase twice.
     """
-    out = last_touch_stream(hits_stream, dictionary, config, spread_to)
-    writer = (
-        out.writeStream.format("parquet")
-        .option("path", table_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    return _run(writer, available_now)
+
+    def append(credited: DataFrame, batch_id: int) -> None:
+        spark, folder = credited.sparkSession, f"{table_dir}/batch={batch_id}"
+        if not files.exists(spark, folder):
+            staged = f"{table_dir}/_staged-{uuid.uuid4().hex}"
+            credited.write.parquet(staged)
+            files.rename(spark, staged, folder)
+
+    files.make_dir(hits_stream.sparkSession, table_dir)
+    writer = credit_stream(hits_stream, dictionary, _touches(checkpoint_dir), append, config, spread_to)
+    return _run(writer.option("checkpointLocation", checkpoint_dir), available_now)
+
+
+def _touches(checkpoint_dir: str) -> str:
+    return f"{checkpoint_dir.rstrip('/')}-touches"
 
 
 # Running totals are kept as one small parquet version per batch; a replayed
@@ -102,7 +112,6 @@ def keyword_revenue_stream(
     spread_to: int | None = None,
 ) -> StreamingQuery:
     """Keep exact revenue per (domain, keyword) up to date as hits arrive."""
-    credited = last_touch_stream(hits_stream, dictionary, config, spread_to)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -120,12 +129,8 @@ def keyword_revenue_stream(
         # execution when small), so large totals are not funnelled into one task.
         merged.write.mode("overwrite").parquet(f"{totals_dir}/version={batch_id}")
 
-    writer = (
-        credited.writeStream.foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    return _run(writer, available_now)
+    writer = credit_stream(hits_stream, dictionary, _touches(checkpoint_dir), upsert, config, spread_to)
+    return _run(writer.option("checkpointLocation", checkpoint_dir), available_now)
 
 
 #: Hit times from 2100 on are milliseconds or other mistakes.
@@ -159,17 +164,24 @@ def hourly_engine_revenue_stream(
     windows, which are then appended once; purchases older than the
     watermark are dropped. Purchases without a hit time, or with one from
     LATEST_HIT_TIME on, have no window and don't move the watermark; with
-    ``odd_times_dir`` a second query, with a checkpoint of its own beside the
-    first, writes them to a table there.
+    ``odd_times_dir`` they are written to a table there.
+
+    The credited purchases go to a table beside the checkpoint, which the
+    windows and the odd times follow as streams with checkpoints of their own.
     """
-    credited = last_touch_stream(hits_stream, dictionary, config, spread_to)
+    beside = checkpoint_dir.rstrip("/")
+    credited_purchases_to_table(
+        hits_stream, dictionary, f"{beside}-credited", f"{beside}-credit", available_now, config, spread_to
+    )
+    reader = hits_stream.sparkSession.readStream.schema(CREDITED_SCHEMA)
+    credited = reader.parquet(f"{beside}-credited/batch=*")
     plausible = F.coalesce(F.col("hit_time") < LATEST_HIT_TIME, F.lit(False))
     if odd_times_dir:
         odd = (
             credited.where(~plausible)
             .writeStream.format("parquet")
             .option("path", odd_times_dir)
-            .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}-odd-times")
+            .option("checkpointLocation", f"{beside}-odd-times")
             .outputMode("append")
         )
         _run(odd, available_now)

@@ -87,8 +87,8 @@ def test_first_touch_credit(spark, dictionary):
 def test_slicing_does_not_change_credit(spark, dictionary, data_dir, order):
     hits, dictionary_t = pipeline.load(spark, f"{data_dir}/sf0.01")
     enriched = enrich_hits(hits, dictionary_t)
-    fine = AttributionConfig(time_bucket_seconds=97, arrival_buckets=5000)
-    whole = AttributionConfig(time_bucket_seconds=10**15, arrival_buckets=1)
+    fine = AttributionConfig(time_bucket_seconds=97, rows_per_slice=7)
+    whole = AttributionConfig(time_bucket_seconds=10**15, rows_per_slice=10**15)
 
     def credits(config):
         out = attribution.credit_last_touch(enriched, order, config)
@@ -154,3 +154,25 @@ def test_a_visitor_without_times_is_sliced(spark, dictionary):
     assert slices.agg(F.max("count")).first()[0] <= 10
     credited = attribution.credit_last_touch(enriched, "time", config)
     assert credited.where("credit.keyword = 'a'").count() == len(rows)
+
+
+@pytest.mark.parametrize("order", ["time", "arrival"])
+def test_a_busy_visitor_is_sliced(spark, dictionary, order):
+    config = AttributionConfig(rows_per_slice=10)
+    rows = [touch("a", "3600")] + [buy(1, str(3600 + 30 * i)) for i in range(100)]
+    # numbers with wide gaps, as files bound by header have them
+    rows = [{**row, "hit_seq": i % 5 + (i // 5 << 36)} for i, row in enumerate(rows)]
+    enriched = enrich_hits(make_hits(spark, rows), dictionary)
+    slices = enriched.groupBy(attribution.slice_column(enriched, order, config)).count()
+    assert slices.agg(F.max("count")).first()[0] <= 20
+    credited = attribution.credit_last_touch(enriched, order, config)
+    assert credited.where("credit.keyword = 'a'").count() == len(rows)
+
+
+def test_touches_from_before_count_until_a_new_one(spark, dictionary):
+    old = attribution.visitor_last_touch(enrich_hits(make_hits(spark, [touch("old", "1")] * 2), dictionary))
+    hits = enrich_hits(make_hits(spark, [buy(1, "2"), touch("new", "3"), buy(2, "4")]), dictionary)
+    credited = attribution.credited_purchases(attribution.credit_last_touch(hits, "arrival", before=old))
+    assert {(r["credit"]["keyword"], r["revenue"]) for r in credited.collect()} == {("old", 1), ("new", 2)}
+    both = attribution.later_touches(old, attribution.visitor_last_touch(hits))
+    assert [r["keyword"] for r in both.collect()] == ["new"]
