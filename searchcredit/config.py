@@ -74,7 +74,8 @@ class AttributionConfig:
     """
 
     purchase_code: str = "1"
-    # Zero-based index of the amount inside a `Category;Name;Qty;Amount;` item.
+    # Zero-based indexes of the name and the amount inside a `Category;Name;Qty;Amount;` item.
+    name_field: int = 1
     amount_field: int = 3
     report_header: tuple[str, str, str] = ("Search Engine Domain", "Search Keyword", "Revenue")
     report_suffix: str = "_keyword_revenue.tab"

@@ -22,6 +22,11 @@ def raw_amount(item: Column, amount_field: int) -> Column:
     return strip(F.get(F.split(item, ";"), amount_field))
 
 
+def item_name(item: Column, name_field: int) -> Column:
+    """The stripped name of an item, or null if the item is short."""
+    return strip(F.get(F.split(item, ";"), name_field))
+
+
 def item_amount(item: Column, amount_field: int) -> Column:
     """Exact amount of one item rounded half-up to 6 decimals, or null when
     the item is short, its amount is blank or it is not a decimal number."""

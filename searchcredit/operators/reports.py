@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchcredit.config import MONEY_2DP
+from searchcredit.config import DEFAULT_CONFIG, MONEY_2DP, AttributionConfig
+from searchcredit.functions import products
 
 
 def money(total: Column) -> Column:
@@ -143,3 +144,27 @@ def run_stats(credited: DataFrame) -> DataFrame:
         F.count_if(ok).alias("attributed"),
         F.count_distinct(pair).alias("pairs"),
     )
+
+
+def keyword_product_affinity(purchases: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``keyword, product, purchases, revenue, lift`` of every keyword and a product its searchers bought.
+
+    ``purchases`` has ``hit_seq, keyword, product_list`` of credited purchases; rows that
+    share a ``hit_seq`` are copies, and each counts. ``lift`` compares how often the
+    keyword's purchases hold the product with how often all do.
+    """
+    copies = purchases.groupBy("hit_seq", "keyword", "product_list").agg(F.count(F.lit(1)).alias("n"))
+    items = copies.select("hit_seq", "keyword", "n", F.explode(products.items(F.col("product_list"))).alias("item"))
+    items = items.select(
+        "hit_seq", "keyword", "n", products.item_name(F.col("item"), config.name_field).alias("product"),
+        products.item_amount(F.col("item"), config.amount_field).alias("amount"),
+    ).where("amount is not null and product <> ''")
+    held = items.groupBy("hit_seq", "keyword", "product").agg(F.max("n").alias("n"), F.sum(F.col("amount") * F.col("n")).alias("revenue"))
+    pairs = held.groupBy("keyword", "product").agg(F.sum("n").alias("purchases"), money(F.sum("revenue")).alias("revenue"))
+    of_keyword = purchases.groupBy("keyword").agg(F.count(F.lit(1)).alias("of_keyword"))
+    of_product = pairs.groupBy("product").agg(F.sum("purchases").alias("of_product"))
+    total = purchases.select(F.count(F.lit(1))).scalar()
+    expected = F.col("of_keyword").cast("double") * F.col("of_product")
+    return pairs.join(of_keyword, "keyword").join(of_product, "product").select(
+        "keyword", "product", "purchases", "revenue", (F.col("purchases").cast("double") * total / expected).alias("lift")
+    )
