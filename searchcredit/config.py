@@ -87,7 +87,6 @@ class AttributionConfig:
     # Dictionaries up to this many rows are inlined as literal maps; larger
     # host dictionaries are joined instead.
     max_inline_hosts: int = 10_000
-    max_keyword_params: int = 256
 
 
 DEFAULT_CONFIG = AttributionConfig()

@@ -1,8 +1,7 @@
 """The search dictionary: engine hosts and keyword parameters.
 
 Both are configuration-sized tables. The keyword parameters become part of
-the keyword expression, so they are read once on the driver, behind a size
-check. The host dictionary is inlined as a literal map when it is small,
+the keyword expression, so they are read once on the driver. The host dictionary is inlined as a literal map when it is small,
 which keeps the lookup inside the generated code of the scan stage; a larger
 dictionary is joined instead, and Spark picks the join strategy.
 """
@@ -34,10 +33,7 @@ class SearchDictionary:
         keyword_params: DataFrame,
         config: AttributionConfig = DEFAULT_CONFIG,
     ) -> SearchDictionary:
-        limit = config.max_keyword_params
-        rows = keyword_params.orderBy("priority").select("param").limit(limit + 1).collect()
-        if len(rows) > limit:
-            raise ValueError(f"more than {limit} keyword parameters; raise max_keyword_params")
+        rows = keyword_params.orderBy("priority").select("param").collect()
         hosts = engine_hosts.select(F.col("host"), F.col("engine"))
         sample = hosts.limit(config.max_inline_hosts + 1).collect()
         inline = None
