@@ -1,14 +1,15 @@
 """Finding and removing personal data, in DataFrame functions only.
 
-Patterns find e-mail addresses, IP addresses, card and phone numbers. Words that stand
-beside such a value may give it away even after it is gone. How strongly is measured over
-the corpus: the pointwise mutual information of word and value, as a share of the
-information that the value itself carries. At 1 the word occurs beside that value only.
-Words above a threshold are generalised, and those that identify the value are removed.
+Patterns find e-mail addresses, IP addresses, card and phone numbers. Words anywhere in
+the same text may give such a value away even after it is gone. How strongly is measured
+over the corpus: the pointwise mutual information of word and value, as a share of the
+information that the value itself carries. At 1 the word occurs in texts with that value
+only. Words above a threshold are generalised, and those that identify the value are removed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -48,80 +49,93 @@ KINDS = (
 TERM = "term"
 ORDER = [k.name for k in KINDS] + [TERM]
 
-#: Characters on each side of a value in which words count as being beside it.
-REACH = 40
-#: Different surroundings in which a word must stand beside a value before it can disclose it.
+#: Different texts that must hold both a word and a value before the word can disclose it.
 SUPPORT = 3
 #: Share of a value's information from which a word is generalised, and from which it is removed.
 GENERALISE, REMOVE = 0.8, 0.999
 WORD = r"[\p{L}\p{N}]++"
 
 
+def _matches(text: Column, pattern: Column, described: Callable[[Column, Column], Column]) -> Column:
+    """An array of what ``described`` makes of each match's ``value``, with the ``before`` since the last one, and its number."""
+    each = F.arrays_zip(F.regexp_extract_all(text, pattern, 0).alias("value"), F.split(text, pattern, -1).alias("before"))
+    return F.transform(F.filter(each, lambda m: m["value"].isNotNull()), described)
+
+
 def _candidates(kind: Kind, text: Column) -> Column:
-    """An array of a kind's matches, each with the number of characters since the last one and the text around."""
+    """An array of a kind's matches, each with the number of characters since the last one."""
     # a card number has 14 digits, which rules out nearly all texts at once
     likely = text.rlike(r"[0-9](?:[\x20-]?[0-9]){13}") if kind.name == "card" else text.contains(kind.hint)
     likely = likely & text.rlike("[0-9]") if kind.name == "ip" else likely
-    values, gaps = F.regexp_extract_all(text, F.lit(kind.pattern), 0), F.split(text, kind.pattern, -1)
-    each = F.arrays_zip(values.alias("value"), gaps.alias("before"), F.slice(gaps, 2, F.size(gaps)).alias("after"))
-
-    def described(m: Column, i: Column) -> Column:
-        before, after = F.right(m["before"], F.lit(REACH + 1)), F.left(m["after"], F.lit(REACH + 1))
-        return F.struct(F.lit(kind.name).alias("kind"), i.alias("i"), F.length(m["before"]).alias("gap"), m["value"].alias("value"), before.alias("before"), after.alias("after"))
-
-    return F.when(likely, F.transform(F.filter(each, lambda m: m["value"].isNotNull()), described))
+    described = lambda m, i: F.struct(F.lit(kind.name).alias("kind"), i.alias("i"), F.length(m["before"]).alias("gap"), m["value"].alias("value"))
+    return F.when(likely, _matches(text, F.lit(kind.pattern), described))
 
 
 def base_spans(docs: DataFrame) -> DataFrame:
-    """``row_key``, ``kind``, ``start``, ``end``, ``value`` and the text ``before`` and ``after`` of each value that a pattern finds."""
+    """``row_key``, ``kind``, ``start``, ``end`` and ``value`` of each value that a pattern finds, and how many ``rows`` have that key."""
     candidates = [_candidates(kind, docs["text"].cast("string")) for kind in KINDS]
     found = docs.select(row_key(docs).alias("row_key"), F.explode(F.flatten(F.array_compact(F.array(*candidates)))).alias("m"))
     # repeated rows have equal keys and matches
-    found = materialize(found.select("row_key", "m.*").dropDuplicates(["row_key", "kind", "i"]), "personal_candidates")
+    found = found.select("row_key", "m.*").groupBy("row_key", "kind", "i", "gap", "value").agg(F.count("*").alias("rows"))
+    found = materialize(found, "personal_candidates")
     so_far = Window.partitionBy("row_key", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.length("value")).over(so_far)
     placed = found.withColumns({"end": end, "digits": F.regexp_replace("value", "[^0-9]", "")}).withColumn("start", F.col("end") - F.length("value"))
     valid = F.expr("case kind " + " ".join(f"when '{k.name}' then {k.valid}" for k in KINDS) + " end")
-    return placed.where(valid).select("row_key", "kind", "start", "end", "value", "before", "after")
+    return placed.where(valid).select("row_key", "kind", "start", "end", "value", "rows")
 
 
-def _beside(base: DataFrame) -> DataFrame:
-    """``row_key``, ``entity``, ``term``, ``start``, ``end`` and ``around`` of every whole word within reach of a value."""
-    entity = F.concat_ws(":", "kind", F.when(F.col("kind") == "email", F.lower("value")).otherwise(F.regexp_replace("value", "[^0-9.]", "")))
-    sides = F.array(
-        F.struct(F.col("before").alias("text"), (F.col("start") - F.length("before")).alias("at"), F.lit(True).alias("left")),
-        F.struct(F.col("after").alias("text"), F.col("end").alias("at"), F.lit(False).alias("left")),
-    )
-    around = F.xxhash64("before", "after")
-    side = base.select("row_key", entity.alias("entity"), around.alias("around"), F.explode(sides).alias("side")).select("row_key", "entity", "around", "side.*")
-    # the surroundings are short, so each word's place is found by adding up what precedes it
-    words = F.expr(f"""transform(regexp_extract_all(text, r'{WORD}', 0), (w, i) -> struct(w as term, aggregate(slice(
-        zip_with(split(text, r'{WORD}', -1), regexp_extract_all(text, r'{WORD}', 0), (gap, word) -> length(gap) + coalesce(length(word), 0)),
-        1, i + 1), 0, (n, x) -> n + x) as upto))""")
-    placed = side.withColumn("word", F.explode(words)).select("*", F.lower("word.term").alias("term"), F.col("word.upto").alias("upto"), F.length("word.term").alias("n"))
-    # a word that reaches the edge may go on beyond it
-    whole = F.when(F.length("text") <= REACH, F.lit(True)).when(F.col("left"), F.col("upto") > F.col("n")).otherwise(F.col("upto") < F.length("text"))
-    return placed.where(whole).select("row_key", "entity", "term", (F.col("at") + F.col("upto") - F.col("n")).alias("start"), (F.col("at") + F.col("upto")).alias("end"), "around")
-
-
-def disclosing_terms(docs: DataFrame, beside: DataFrame) -> DataFrame:
+def _terms(text: Column) -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(WORD), 0), F.lower))
+
+
+def _texts_with(docs: DataFrame, base: DataFrame, entities: DataFrame) -> DataFrame:
+    """Every different text that holds some of ``entities``.
+
+    Columns: ``key`` (the text's hash), ``text``, ``entities``, ``values`` (all personal data in it)
+    and ``copies`` (rows with this text).
+    """
+    marked = base.join(entities.select("entity", F.col("entity").alias("known")), "entity", "left")
+    rows = marked.groupBy("row_key").agg(F.collect_set("known").alias("entities"), F.collect_set("value").alias("values"), F.max("rows").alias("rows")).where(F.size("entities") > 0)
+    # copies have the same words and values, so one of them is read for all
+    one = rows.groupBy(F.col("row_key.text").alias("key")).agg(F.min("row_key").alias("row_key"), F.first("entities").alias("entities"), F.first("values").alias("values"), F.sum("rows").alias("copies"))
+    texts = docs.select(row_key(docs).alias("row_key"), docs["text"].cast("string").alias("text"))
+    return texts.join(one, "row_key").drop("row_key").dropDuplicates(["key"])
+
+
+def disclosing_terms(docs: DataFrame, texts: DataFrame, entities: DataFrame, total: int) -> DataFrame:
     """``entity``, ``term`` and ``disclosure`` of words that reveal a value by GENERALISE or more.
 
-    Documents are counted for every word and value. Copies of a document have
-    the same surroundings, which count once towards SUPPORT.
+    Rows are counted for every word and value. Copies of a text count once towards SUPPORT.
     """
-    texts = docs.select(row_key(docs).alias("row_key"), F.lower(docs["text"].cast("string")).alias("text"))
-    total = F.lit(docs.count())
-    pairs = beside.groupBy("entity", "term").agg(F.countDistinct("row_key").alias("together"), F.countDistinct("around").alias("support")).where(F.col("support") >= SUPPORT)
-    pairs = materialize(pairs, "terms_beside")
-    words = F.array_distinct(F.split("text", r"[^\p{L}\p{N}]++"))
-    terms = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    entities = beside.groupBy("entity").agg(F.countDistinct("row_key").alias("with_entity"))
-    counted = pairs.join(terms, "term").join(entities, "entity")
-    # log(p(t, e) / p(t) / p(e)) / -log p(e); a value in every document carries no information
-    shared = F.log(F.col("together") * total / F.col("with_term") / F.col("with_entity"))
-    own = F.log(total / F.col("with_entity"))
-    return counted.where(F.col("with_entity") < total).select("entity", "term", (shared / own).alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
+    pairs = texts.select("entities", "copies", F.explode(_terms(F.col("text"))).alias("term")).select(F.explode("entities").alias("entity"), "term", "copies")
+    pairs = pairs.groupBy("entity", "term").agg(F.sum("copies").alias("together"), F.count("*").alias("support")).where(F.col("support") >= SUPPORT)
+    terms = docs.select(F.explode(_terms(docs["text"].cast("string"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    counted = materialize(pairs, "terms_with_personal_data").join(terms, "term").join(entities, "entity")
+    # log(p(t, e) / p(t) / p(e)) / -log p(e)
+    shared = F.log(F.col("together") * F.lit(total) / F.col("with_term") / F.col("with_entity"))
+    own = F.log(F.lit(total) / F.col("with_entity"))
+    return counted.select("entity", "term", (shared / own).alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
+
+
+def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """``key``, ``start``, ``end`` and ``label`` of every place outside personal data where a text has a word that discloses some of it."""
+    label = F.when(F.col("disclosure") < REMOVE, F.when(F.col("term").rlike("^[0-9]+$"), "[NUMBER]").otherwise("[WORD]")).otherwise("")
+    words = texts.select("key", "entities", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), 0))).alias("word"))
+    words = words.select("key", F.explode("entities").alias("entity"), "word", F.lower("word").alias("term")).join(terms, ["entity", "term"])
+    # a word that discloses two values is generalised or removed once
+    labels = words.groupBy("key", "word").agg(F.min(label).alias("label"))
+    # whole values are matched too, so that no word is found inside them
+    values = F.transform("values", lambda v: F.concat(F.lit(r"\Q"), v, F.lit(r"\E")))
+    either = F.array_join(F.concat(values, F.col("words")), "|")
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), either, F.lit(r")(?![\p{L}\p{N}])"))
+    found = texts.join(labels.groupBy("key").agg(F.collect_list("word").alias("words")), "key").select("key", "text", pattern.alias("pattern"))
+    described = lambda m, i: F.struct(i.alias("i"), F.length(m["before"]).alias("gap"), m["value"].alias("word"))
+    found = found.select("key", F.explode(_matches(F.col("text"), F.col("pattern"), described)).alias("m")).select("key", "m.*")
+    so_far = Window.partitionBy("key").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    placed = found.withColumn("end", F.sum(F.col("gap") + F.length("word")).over(so_far)).withColumn("start", F.col("end") - F.length("word"))
+    return placed.join(labels, ["key", "word"]).select("key", "start", "end", "label")
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
@@ -131,13 +145,18 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     and ``label`` by start, then kind. Offsets count characters from 0; ``end`` is exclusive.
     ``label`` is what takes the span's place. Null texts have no spans.
     """
-    base = materialize(base_spans(docs), "personal_data")
-    beside = materialize(_beside(base), "beside_personal_data")
-    terms = disclosing_terms(docs, beside)
-    label = F.when(F.col("disclosure") < REMOVE, F.when(F.col("term").rlike("^[0-9]+$"), "[NUMBER]").otherwise("[WORD]")).otherwise("")
-    added = beside.join(terms, ["entity", "term"]).select("row_key", F.lit(TERM).alias("kind"), "start", "end", label.alias("label"))
-    # a word beside two values is generalised or removed once, and one inside a value goes with it
-    added = added.groupBy("row_key", "kind", "start", "end").agg(F.min("label").alias("label"))
+    entity = F.concat_ws(":", "kind", F.when(F.col("kind") == "email", F.lower("value")).otherwise(F.regexp_replace("value", "[^0-9.]", "")))
+    base = materialize(base_spans(docs).withColumn("entity", entity), "personal_data")
+    total = docs.count()
+    held = base.groupBy("entity", "row_key").agg(F.max("rows").alias("rows"))
+    entities = held.groupBy("entity", "row_key.text").agg(F.sum("rows").alias("rows")).groupBy("entity").agg(F.sum("rows").alias("with_entity"), F.count("*").alias("texts"))
+    # a value in fewer texts has no word with enough support, and one in every row carries no information
+    entities = materialize(entities.where((F.col("texts") >= SUPPORT) & (F.col("with_entity") < total)).select("entity", "with_entity"), "repeated_personal_data")
+    texts = materialize(_texts_with(docs, base, entities), "texts_with_personal_data")
+    terms = materialize(disclosing_terms(docs, texts, entities, total), "disclosing_terms")
+    added = materialize(_term_spans(texts, terms), "disclosing_places")
+    rows = base.select("row_key").distinct().withColumn("key", F.col("row_key.text"))
+    added = rows.join(added, "key").select("row_key", F.lit(TERM).alias("kind"), "start", "end", "label")
     both = base.select("row_key", "kind", "start", "end", F.upper(F.concat(F.lit("["), "kind", F.lit("]"))).alias("label")).union(added)
     place = F.array_position(F.array(*map(F.lit, ORDER)), F.col("kind")).cast("int")
     return both.groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", place.alias("place"), "kind", "end", "label"))).alias("spans"))

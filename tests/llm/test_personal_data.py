@@ -63,6 +63,18 @@ def test_words_that_give_a_value_away_go_too(documents):
     assert {r.text for r in personal_data.sanitise(copies).where("doc_id < 6").collect()} == {"note 0 by Zelda Quux [EMAIL] about item number0"}
 
 
+# Invented people: the name stands far from the address, in front of it and behind.
+def test_words_far_from_a_value_go_everywhere(documents):
+    filler = " ".join(["plain"] * 60)
+    texts = [f"Zelda {filler} {i} zq@mail.example {filler} ZELDA, zelda" for i in range(4)]
+    texts += [f"{filler} {i}" for i in range(60)]
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(documents(texts)).collect()}
+    assert clean[1] == f" {filler} 1 [EMAIL] {filler} , "
+    assert all(clean[i] == t for i, t in enumerate(texts) if i > 3)
+    repeated = personal_data.sanitise(documents(texts * 2, [*range(64)] * 2)).where("doc_id = 1").collect()
+    assert [r.text for r in repeated] == [clean[1]] * 2
+
+
 def test_odd_tables(documents):
     docs = documents(["call +1 202 555 0142 or a@b.example", None, "call +1 202 555 0142 or a@b.example"], [1, None, 1])
     clean = personal_data.sanitise(docs)
