@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import cache
 from typing import NamedTuple
 from zlib import crc32
@@ -36,12 +37,30 @@ LINEAR, QUADRATIC = 1.0, 1.0 / 512
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: What ``\s`` stands for there, and from how many in a row the pattern is not left to split them: it fails at a million.
+WHITE, LONG = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000", 100_000
+LONG_WHITE = re.compile(f"(?<![{WHITE}])[{WHITE}]{{{LONG},}}")
+
+
 @cache
-def tokenizer(ranks: str) -> tiktoken.Encoding:
-    """The byte-pair vocabulary of a ``.tiktoken`` rank file. Names of special tokens are ordinary text."""
+def tokenizer(ranks: str) -> Callable[[str], list[int]]:
+    """Encodes texts by the byte-pair vocabulary of a ``.tiktoken`` rank file. Names of special tokens are ordinary text."""
     with open(ranks, "rb") as lines:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(ranks), pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
+    split, whole = (tiktoken.Encoding(os.path.basename(ranks), pat_str=p, mergeable_ranks=merges, special_tokens={}).encode_ordinary for p in (PATTERN, r"(?s).+"))
+
+    def encode(text: str) -> list[int]:
+        if len(text) < LONG:
+            return split(text)
+        ids, at = [], 0
+        for run in LONG_WHITE.finditer(text):
+            # the last white space before a word is split off, as it may belong to the word
+            end = run.end() - (run.end() < len(text))
+            ids += split(text[at : run.start()]) + whole(text[run.start() : end])
+            at = end
+        return ids + split(text[at:])
+
+    return encode
 
 
 class Piece(NamedTuple):
@@ -125,7 +144,7 @@ def pack_documents(docs: DataFrame, ranks: str, size: int = SEQUENCE) -> DataFra
         raise ValueError("size must be a power of two")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(ranks).encode_ordinary
+        encode = tokenizer(ranks)
         next_id = TaskContext.get().partitionId() << 32
         left: list[Piece] = []
         for batch in slices(batches):
