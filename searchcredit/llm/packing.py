@@ -37,6 +37,8 @@ LINEAR, QUADRATIC = 1.0, 1.0 / 512
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: A name that is one token, whose id follows those of the rank file.
+END_OF_TEXT = "<|endoftext|>"
 #: What ``\s`` stands for there, and from how many in a row the pattern is not left to split them: it fails at a million.
 WHITE, LONG = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000", 100_000
 LONG_WHITE = re.compile(f"(?<![{WHITE}])[{WHITE}]{{{LONG},}}")
@@ -44,12 +46,12 @@ LONG_WHITE = re.compile(f"(?<![{WHITE}])[{WHITE}]{{{LONG},}}")
 
 @cache
 def tokenizer(ranks: str) -> Callable[[str], list[int]]:
-    """Encodes texts by the byte-pair vocabulary of a ``.tiktoken`` rank file. Names of special tokens are ordinary text."""
+    """Encodes texts by the byte-pair vocabulary of a ``.tiktoken`` rank file. END_OF_TEXT is one token wherever it stands."""
     with open(ranks, "rb") as lines:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     split, whole = (tiktoken.Encoding(os.path.basename(ranks), pat_str=p, mergeable_ranks=merges, special_tokens={}).encode_ordinary for p in (PATTERN, r"(?s).+"))
 
-    def encode(text: str) -> list[int]:
+    def plain(text: str) -> list[int]:
         if len(text) < LONG:
             return split(text)
         ids, at = [], 0
@@ -60,6 +62,13 @@ def tokenizer(ranks: str) -> Callable[[str], list[int]]:
             at = end
         return ids + split(text[at:])
 
+    def encode(text: str) -> list[int]:
+        first, *others = text.split(END_OF_TEXT)
+        ids = plain(first)
+        for part in others:
+            ids += [len(merges), *plain(part)]
+        return ids
+
     return encode
 
 

@@ -9,6 +9,7 @@ from searchcredit.llm import packing
 # Texts made up for the test: long runs, odd white space, several scripts.
 ODD = ["", None, "a" * 30_000, " " * 30_000, "\n\n \t\x0b\x1c\x85 　 x", "it's we'LL I'd", "日本語 ١٢٣ ½ é \U0001f600‍", "\x00\x01", "a b   c"]
 LONG = ["x" + " " * 1_100_000 + "x", "\n" * 1_100_000, "x\x1c" + "\u3000 " * 600_000 + "\n!" + " " * 100_000 + "\n7"]
+NAMED = ["end of page <|endoftext|> next page", "<|endoftext|><|endoftext|>\n", "a  <|endoftext|>  b <|endoftext|", " " * 1_100_000 + "<|endoftext|>x"]
 
 
 def texts():
@@ -22,7 +23,7 @@ def test_tokens_are_those_of_the_vocabulary():
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     encode = packing.tokenizer(packing.vocabulary())
-    for text in texts() + LONG:
+    for text in texts() + LONG + NAMED:
         assert encode(text or "") == plain.encode(text or "", add_special_tokens=False).ids, repr(text)[:80]
 
 
