@@ -20,6 +20,7 @@ from searchcredit.sources.workspace import materialize
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 CANONICAL = r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 REFRESH = r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*?\burl\s*=\s*[\"']?([^\"'\s>]+)"
+BASE = r"(?is)<base\b[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 TRACKING = r"(?<=[?&])utm_[^&]*(&|$)"
 
 
@@ -56,17 +57,34 @@ def address(url: Column) -> Column:
     return F.concat(host(url), path(url), F.regexp_replace(F.regexp_replace(query, TRACKING, ""), "[?&]$", ""))
 
 
+def resolve(target: Column, page: Column) -> Column:
+    """The full URL of a link ``target`` on ``page``; null for one without a host, like ``mailto:``."""
+    site = F.regexp_extract(page, r"(?s)^.*?://[^/?#]*", 0)
+    own, rest = F.regexp_extract(target, r"^[^?#]*", 0), F.regexp_extract(target, r"^[^?#]*(.*)", 1)
+    folder = F.regexp_extract(path(page), r"(?s)^.*/", 0)
+    place = F.when(own.startswith("/"), own).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), own))
+    # "." and ".." stand for folders, also at the end
+    steps = F.split(F.regexp_replace(place, r"(/\.\.?)$", "$1/"), "/")
+    up = lambda done: F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+    walk = lambda done, s: F.when(s == "..", up(done)).when(s == ".", done).otherwise(F.concat(done, F.array(s)))
+    place = F.array_join(F.aggregate(steps, F.expr("cast(array() as array<string>)"), walk), "/")
+    query = F.when(rest.startswith("?"), "").otherwise(F.regexp_extract(page, r"(?s)^.*?://[^?#]*(\?[^#]*)", 1))
+    full = F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target).when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), None).when(target.startswith("//"), F.concat(F.lit("http:"), target))
+    return full.when(site == "", None).when(own == "", F.concat(site, path(page), query, rest)).otherwise(F.concat(site, place, rest))
+
+
 def same_page_links(pages: DataFrame) -> DataFrame:
     """``source`` and ``target`` URL of each canonical link and immediate redirect in ``pages`` (``url``, ``html``).
 
-    A target that starts with a slash belongs to the page's own host.
+    A target without a host is looked up from the page's own URL, or from the base that the page names.
     """
     targets = F.concat(F.regexp_extract_all("html", F.lit(CANONICAL), 1), F.regexp_extract_all("html", F.lit(REFRESH), 1))
-    found = pages.where("url is not null and html is not null").select(F.col("url").alias("source"), F.explode(targets).alias("target"))
-    target = F.replace(F.col("target"), F.lit("&amp;"), F.lit("&"))
-    site = F.regexp_extract("source", r"(?s)^.*?://[^/?#]*", 0)
-    full = F.when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(target.startswith("/"), F.concat(site, target)).otherwise(target)
-    return found.select("source", full.alias("target")).where(F.col("target").contains("://"))
+    base = F.regexp_extract("html", BASE, 1)
+    found = pages.where("url is not null and html is not null").select(F.col("url").alias("source"), base.alias("base"), F.explode(targets).alias("target"))
+    plain = lambda name: F.replace(F.col(name), F.lit("&amp;"), F.lit("&"))
+    page = F.when(F.col("base") == "", F.col("source")).otherwise(F.coalesce(resolve(plain("base"), F.col("source")), F.col("source")))
+    found = found.select("source", page.alias("page"), plain("target").alias("target"))
+    return found.select("source", resolve(F.col("target"), F.col("page")).alias("target")).where("target is not null")
 
 
 def match_rules(places: DataFrame, rules: Sequence[Rule]) -> DataFrame:

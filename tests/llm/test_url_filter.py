@@ -1,4 +1,5 @@
 import re
+from urllib.parse import urljoin
 
 from searchcredit.llm import url_filter
 from searchcredit.llm.url_filter import Rule
@@ -46,3 +47,14 @@ def test_links_are_read_from_pages(spark):
     table = spark.createDataFrame([(1, "http://a.test/old", html), (2, None, html), (3, "http://b.test/", None)], "page_id long, url string, html string")
     found = {tuple(r) for r in url_filter.same_page_links(table).collect()}
     assert found == {("http://a.test/old", "http://a.test/new?a=1&b=2"), ("http://a.test/old", "https://other.test/y")}
+
+
+def test_relative_links_are_resolved(spark):
+    targets = ["page2.html", "?id=1", "#top", "../up?x=../y", "./a/./b/..", "../../../far", "/from/../root", "next?u=http://c.test/", "https://d.test/z"]
+    sources = ["http://a.test/one/two/old?q=1#f", "http://a.test", "http://a.test?q=/x/"]
+    cases = [(s, t, "") for s in sources for t in targets] + [(sources[0], "page2.html", base) for base in ("/other/x", "http://e.test/f/")]
+    html = "{2}<link rel=canonical href='{1}'>"
+    rows = [(i, c[0], html.format(*c[:2], f"<base href='{c[2]}'>" if c[2] else "")) for i, c in enumerate([*cases, (sources[0], "mailto:x", "")])]
+    found = url_filter.same_page_links(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    full = lambda s, t, base: urljoin(urljoin(s, base), t)
+    assert sorted(map(tuple, found)) == sorted((c[0], full(*c)) for c in cases)
