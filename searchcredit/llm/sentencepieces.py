@@ -16,7 +16,7 @@ import hashlib
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache, lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -31,17 +31,30 @@ from searchcredit.sources.tables import read_table
 
 #: How the models write a space.
 SPACE = "▁"
-#: Spaces with what follows up to the next one. No piece reaches from one of these into another.
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Longer words are encoded each time they are met.
 KEPT = 40
 
 
+def words(pieces: Iterable[str]) -> re.Pattern:
+    """Matches spaces with the characters after them, as far as ``pieces`` may join them.
+
+    Characters that no piece joins, directly or through others, never merge. So each match
+    can be encoded by itself, and short ones come again and again.
+    """
+    group: dict[str, set[str]] = {}
+    for piece in pieces:
+        joined = set().union(*(group.get(c, {c}) for c in piece.lstrip(SPACE)))
+        group.update(dict.fromkeys(joined, joined))
+    groups = sorted({id(g): g for g in group.values() if len(g) > 1}.values(), key=len, reverse=True)
+    runs = "|".join(f"[{''.join(map(re.escape, sorted(g)))}]+" for g in groups)
+    return re.compile(f"{SPACE}*(?:{runs}|[^{SPACE}])|{SPACE}+", re.DOTALL)
+
+
 class Encoder:
-    """Encodes and decodes as the model in the file ``model`` does, which must be a byte-pair model with byte fallback."""
+    """Encodes as the model in the file ``model`` does, which must be a byte-pair model with byte fallback."""
 
     def __init__(self, model: str):
-        self.library = sp = SentencePieceProcessor(model_file=model)
+        self.library = sp = library(model)
         every = range(sp.get_piece_size())
         self.ids = {sp.id_to_piece(i): i for i in every if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i))}
         self.bytes = [sp.piece_to_id(f"<0x{value:02X}>") for value in range(256)]
@@ -53,11 +66,14 @@ class Encoder:
             raise ValueError(f"pieces of {model} span several words, or tie with others")
         self.pieces = ahocorasick.Automaton()
         for piece in ranked | {SPACE}:
-            self.pieces.add_word(piece, len(piece))
+            self.pieces.add_word(piece, piece)
         self.pieces.make_automaton()
-        self.fit = lru_cache(1 << 17)(self._fit)
-        self.shorter = lru_cache(1 << 16)(self._shorter)
-        self.word = lru_cache(1 << 17)(self._word)
+        self.words = words(ranked)
+        # the longest piece that each piece goes beyond
+        starts = ((piece, (piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.pieces)) for piece in self.pieces)
+        self.shorter = {piece: next(start, "") for piece, start in starts}
+        self.follow = lru_cache(1 << 18)(self._follow)
+        self.word = lru_cache(1 << 18)(self._word)
 
     def merge(self, text: str) -> list[str]:
         """The pieces of ``text`` by merging the best pair again and again, the first of equals."""
@@ -93,50 +109,62 @@ class Encoder:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return parts == ([a, b] if a else [b])
 
-    def _shorter(self, piece: str) -> int:
-        """The length of the longest piece that ``piece`` goes beyond; 0 if there is none."""
-        return self.pieces.longest_prefix(piece[:-1]) and next((n for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.pieces), 0)
+    def longest(self, text: str, at: int) -> str:
+        """The longest piece at a place. A character that is no piece stands for itself."""
+        for end, piece in self.pieces.iter_long(text, at):
+            return piece if end - at + 1 == len(piece) else text[at]
+        return text[at]
+
+    def _follow(self, last: str, piece: str) -> str:
+        """The longest piece that ``piece`` begins with, or is, and that fits after ``last``; "" if there is none."""
+        while piece and not self._fit(last, piece):
+            piece = self.shorter.get(piece, "")
+        return piece
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text that has at most one space, at its start."""
-        longest = [1] * len(text)  # a character that is no piece stands for itself
-        for end, length in self.pieces.iter(text):
-            longest[end - length + 1] = length
-        failed, found, at, size = bytearray(len(text) + 1), [], 0, 0
-        while at < len(text):
-            size = size or longest[at]
-            last = found[-1] if found else ""
-            while size and (failed[at + size] or not self.fit(last, text[at : at + size])):
-                size = self.shorter(text[at : at + size])
-            if size:
-                found.append(text[at : at + size])
-                at, size = at + size, 0
+        found, last, at, piece, end = [], "", 0, "", len(text)
+        failed = bytearray(end + 1)
+        while at < end:
+            piece = self.follow(last, piece or self.longest(text, at))
+            while piece and failed[at + len(piece)]:
+                piece = self.follow(last, self.shorter.get(piece, ""))
+            if piece:
+                found.append(piece)
+                at, last, piece = at + len(piece), piece, ""
             else:
                 failed[at] = 1
-                size = len(found.pop())
-                at -= size
+                piece = found.pop()
+                at, last = at - len(piece), found[-1] if found else ""
         return found
 
     def _word(self, word: str) -> tuple[int, ...]:
-        """The ids of a match of WORD."""
-        bare = word.lstrip(SPACE)
-        spaces = len(word) - len(bare)
-        found = self.split(word[spaces - 1 :] if spaces and bare else bare)
-        if spaces and found and found[0] != SPACE:
-            spaces -= 1  # the last space belongs to the word
-        elif found and spaces:
-            found = found[1:]
-        found = self.merge(SPACE * spaces) + found
-        return tuple(i for piece in found for i in ([self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]))
+        """The ids of a match of ``words``."""
+        spaces = len(word) - len(word.lstrip(SPACE))
+        if spaces < 2:
+            found = self.split(word)
+        elif spaces == len(word):
+            found = self.merge(word)
+        else:
+            found = self.split(word[spaces - 1 :])
+            # unless the last space belongs to the word, it merges with the others
+            alone = found[0] == SPACE
+            found = self.merge(word[: spaces - (not alone)]) + found[alone:]
+        try:
+            return tuple([self.ids[piece] for piece in found])
+        except KeyError:
+            return tuple(i for piece in found for i in ([self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]))
 
     def encode(self, text: str) -> list[int]:
         ids: list[int] = []
-        for word in WORD.findall(self.library.normalize(text)):
+        for word in self.words.findall(self.library.normalize(text)):
             ids += self.word(word) if len(word) <= KEPT else self._word(word)
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        return self.library.decode(ids)
+
+@cache
+def library(model: str) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=model)
 
 
 @cache
@@ -163,30 +191,37 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
+def texts(column: pa.Array, model: str) -> Iterator[tuple[list[int], str]]:
+    """The ids of each row and the text that they stand for. One row at a time, as lists of ids are large."""
+    to_text = library(model).decode
+    for ids in column:
+        ids = ids.values.to_numpy().tolist() if ids.is_valid else []
+        yield ids, to_text(ids) if ids else ""
+
+
 def decode(encoded: DataFrame, model: str) -> DataFrame:
-    """``doc_id``, ``ids`` and the ``text`` that they stand for; null ids are none."""
+    """``doc_id`` and the ``text`` that its ``ids`` stand for; null ids are none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_text = encoder(model).decode
         for batch in batches:
-            texts = [to_text(ids) if ids else "" for ids in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            found = pa.array((text for _, text in texts(batch["ids"], model)), pa.string())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], found], ["doc_id", "text"])
 
     rows = encoded.select(encoded["doc_id"], encoded["ids"])
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string")
+    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, text string")
 
 
-def digest(decoded: DataFrame) -> DataFrame:
-    """How many ids each document has, and digests of its ids and its decoded text."""
+def digest(encoded: DataFrame, model: str) -> DataFrame:
+    """How many ids each document has, and digests of its ids and of the text decoded from them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
         for batch in batches:
-            ids = batch["ids"].to_pylist()
-            columns = [batch["doc_id"], pa.array(map(len, ids), pa.int64()), pa.array(sha(",".join(map(str, i))) for i in ids), pa.array(map(sha, batch["text"].to_pylist()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            found = [(len(ids), sha(",".join(map(str, ids))), sha(text)) for ids, text in texts(batch["ids"], model)]
+            columns = [pa.array(c) for c in zip(*found, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return decoded.mapInArrow(run, f"doc_id {decoded.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return encoded.mapInArrow(run, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def vocabulary() -> str:
@@ -197,4 +232,4 @@ def vocabulary() -> str:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded, and decoded again."""
     model = vocabulary()
-    return digest(decode(encode(read_table(spark, tables_dir, "documents"), model), model))
+    return digest(encode(read_table(spark, tables_dir, "documents"), model), model)

@@ -26,23 +26,24 @@ def test_ids_are_those_of_the_library(documents):
     made = texts()
     docs = documents(made).withColumns({"ids": F.lit("x"), "meta.key": F.lit(1)})
     encoded = sentencepieces.encode(docs, sentencepieces.vocabulary())
-    rows = sentencepieces.decode(encoded, sentencepieces.vocabulary()).collect()
-    digests = {r.doc_id: r for r in sentencepieces.digest(sentencepieces.decode(encoded, sentencepieces.vocabulary())).collect()}
+    rows = encoded.collect()
+    decoded = {r.doc_id: r.text for r in sentencepieces.decode(encoded, sentencepieces.vocabulary()).collect()}
+    digests = {r.doc_id: r for r in sentencepieces.digest(encoded, sentencepieces.vocabulary()).collect()}
     assert len(rows) == len(made)
     for row in rows:
         text = made[row.doc_id] or ""
         ids = library.encode(text)
         assert row.ids == ids, repr(text)[:80]
-        assert row.text == library.decode(ids)
+        assert decoded[row.doc_id] == library.decode(ids)
         assert digests[row.doc_id].n_tokens == len(ids)
         assert digests[row.doc_id].ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
-        assert digests[row.doc_id].decoded_sha256 == hashlib.sha256(row.text.encode()).hexdigest()
+        assert digests[row.doc_id].decoded_sha256 == hashlib.sha256(decoded[row.doc_id].encode()).hexdigest()
 
 
 def test_failed_places_are_left_for_good(monkeypatch):
     encoder = sentencepieces.Encoder(sentencepieces.vocabulary())
     tried = []
-    monkeypatch.setattr(encoder, "fit", lambda a, b: tried.append((a, b)) or encoder._fit(a, b))
+    monkeypatch.setattr(encoder, "follow", lambda a, b: tried.append((a, b)) or encoder._follow(a, b))
     text = "etaoinshr" * 200
     assert encoder.split(text) == encoder.merge(text)
     assert len(tried) < 10 * len(text)
