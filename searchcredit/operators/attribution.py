@@ -68,7 +68,8 @@ def slice_column(df: DataFrame, order: str, config: AttributionConfig) -> Column
     Event-time slices are spans of ``time_bucket_seconds``, or shorter ones
     where the busiest span of ``df`` holds more than ``rows_per_slice`` hits
     (counted with one small aggregate). Hits without a time come first, in
-    slices by arrival where ``hit_seq`` is a number, else in one.
+    slices by arrival. Where ``hit_seq`` is a struct, its last field orders hits
+    within a part of a file, and each such part is a slice.
     """
     by_arrival = F.floor(F.col("hit_seq") / F.lit(config.rows_per_slice))
     if order == ARRIVAL:
@@ -77,10 +78,15 @@ def slice_column(df: DataFrame, order: str, config: AttributionConfig) -> Column
     counts = df.where(F.col("hit_time").isNotNull()).groupBy(in_span).count()
     busiest = counts.agg(F.max("count")).first()[0] or 1
     span = max(1, config.time_bucket_seconds // -(-busiest // config.rows_per_slice))
-    untimed = F.lit(_UNTIMED_BUCKETS)
-    if isinstance(df.schema["hit_seq"].dataType, IntegralType):
-        untimed += by_arrival
-    return F.coalesce(F.floor(F.col("hit_time") / F.lit(span)), untimed)
+    by_time = F.floor(F.col("hit_time") / F.lit(span))
+    kind = df.schema["hit_seq"].dataType
+    if isinstance(kind, IntegralType):
+        return F.coalesce(by_time, F.lit(_UNTIMED_BUCKETS) + by_arrival)
+    parts = [
+        F.when(F.col("hit_time").isNull(), F.col("hit_seq")[f.name]).otherwise(F.lit(0).cast(f.dataType)).alias(f.name)
+        for f in kind.fields[:-1]
+    ]
+    return F.struct(F.coalesce(by_time, F.lit(_UNTIMED_BUCKETS)).alias("span"), *parts)
 
 
 def touch_struct() -> Column:

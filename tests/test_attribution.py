@@ -176,3 +176,17 @@ def test_touches_from_before_count_until_a_new_one(spark, dictionary):
     assert {(r["credit"]["keyword"], r["revenue"]) for r in credited.collect()} == {("old", 1), ("new", 2)}
     both = attribution.later_touches(old, attribution.visitor_last_touch(hits))
     assert [r["keyword"] for r in both.collect()] == ["new"]
+
+
+def test_hits_without_a_time_are_sliced_by_their_place_in_files(spark, dictionary):
+    rows = [touch("a" if i % 7 else "b") if i % 3 else buy(i + 1) for i in range(300)]
+    numbered = enrich_hits(make_hits(spark, rows), dictionary)
+    place = F.struct((F.col("hit_seq") / 100).cast("int").cast("string").alias("file_name"), F.expr("hit_seq % 100 div 20 * 20L").alias("block"), F.col("hit_seq").alias("row"))
+    placed = numbered.withColumn("hit_seq", place)
+    config = AttributionConfig()
+    assert placed.select(attribution.slice_column(placed, "time", config)).distinct().count() > 12
+
+    def credits(enriched, seq):
+        return sorted((r[0], r[1]) for r in attribution.credit_last_touch(enriched, "time", config).select(seq, "credit.keyword").collect())
+
+    assert credits(placed, "hit_seq.row") == credits(numbered, "hit_seq")

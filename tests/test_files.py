@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 
 from searchcredit.config import HIT_COLUMNS
 from searchcredit.plans.report_file import read_lines, report_name, write_report
+from searchcredit.sources.ingest import ingest_hit_files, read_loaded_hits
 from searchcredit.sources.tsv import scan_hits, scan_hits_by_header
 
 # Made-up hit-log files: reordered and missing columns, an extra column,
@@ -161,3 +162,36 @@ def test_loading_again_with_a_new_checkpoint_adds_nothing(spark, scratch):
         ingest_hit_files(spark, inbox, table, os.path.join(scratch, checkpoint))
         counts.append(read_loaded_hits(spark, table).count())
     assert counts[0] and len(set(counts)) == 1
+
+
+def test_fields_bound_by_header_stay_as_they_are(spark, scratch):
+    # made-up fields that look like numbers, truth values and dates, more columns than ten, and a name given twice
+    names = ["x", "", "12", *HIT_COLUMNS, "ip"]
+    values = ["007", "1.50", "true", "12e1", "1_000", " 5", "2026-10-01", "0", "null", "-0", "1.0", "NaN", "false", "00", "9" * 40, "second"]
+    for name in ("one.tsv", "two.tsv"):
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as fh:
+            fh.write("\t".join(names) + "\n" + ("\t".join(values) + "\n") * 3)
+    rows = scan_hits_by_header(spark, scratch).select(*HIT_COLUMNS).collect()
+    assert {tuple(r) for r in rows} == {tuple(values[3:15])} and len(rows) == 6
+
+
+def test_a_wider_file_that_arrives_late_keeps_its_columns(spark, scratch):
+    inbox, table = os.path.join(scratch, "in"), os.path.join(scratch, "table")
+    os.makedirs(inbox)
+
+    def arrive(name, *lines):
+        with open(os.path.join(inbox, name), "w", encoding="utf-8") as fh:
+            fh.write("".join("\t".join(line) + "\n" for line in lines))
+
+    arrive("b.tsv", ["ip"], ["1.1.1.1"])
+    ingest_hit_files(spark, inbox, table, f"{table}/_checkpoint")
+    arrive("a.tsv", [*"vwxyz", "referrer", "ip"], [*"12345", "r", "1.1.1.2"])
+    ingest_hit_files(spark, inbox, table, f"{table}/_checkpoint")
+    rows = read_loaded_hits(spark, table).orderBy("hit_seq").collect()
+    assert [(r.file_name, r.ip, r.referrer) for r in rows] == [("b.tsv", "1.1.1.1", None), ("a.tsv", "1.1.1.2", "r")]
+
+
+def test_files_are_scanned_once(spark, scratch):
+    _write(scratch)
+    plan = scan_hits_by_header(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan csv") == 1
