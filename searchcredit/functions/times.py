@@ -30,3 +30,6 @@ def utc_day(seconds: Column) -> Column:
 # Days from 1970-01-01 to 0001-01-01 and to 9999-12-31.
 _FIRST_DAY = -719162
 _LAST_DAY = 2932896
+
+#: The first and last second of the dates that Spark can hold.
+FIRST_SECOND, LAST_SECOND = _FIRST_DAY * 86400, _LAST_DAY * 86400 + 86399

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchcredit.functions.events import has_code
+from searchcredit.functions.times import FIRST_SECOND, LAST_SECOND
 from searchcredit.operators.reports import money
+from searchcredit.operators.timeline import running
 from searchcredit.sources.workspace import materialize
 
 PAUSE = 1800
@@ -19,7 +21,8 @@ PAUSE = 1800
 STAGES = {"viewed": "2", "carted": "12", "checked_out": "11", "purchased": "1"}
 
 
-def _part(pause: int) -> list[Column]:
+def part_columns(pause: int = PAUSE) -> list[Column]:
+    """Which part of the log a hit is in, as ``part`` and ``early``."""
     # division cuts towards zero, so times before 1970 are told apart
     return [F.expr(f"hit_time div {pause}").alias("part"), (F.col("hit_time") < 0).alias("early")]
 
@@ -30,7 +33,7 @@ def visit_parts(hits: DataFrame, pause: int = PAUSE) -> DataFrame:
     sale = F.col("is_purchase") & (F.col("revenue") > 0)
     parts = (
         hits.where(F.col("hit_time").isNotNull())
-        .groupBy("ip", *_part(pause))
+        .groupBy("ip", *part_columns(pause))
         .agg(
             F.min("hit_time").alias("start_time"),
             F.max("hit_time").alias("end_time"),
@@ -72,7 +75,7 @@ def shopping_funnel(hits: DataFrame, parts: DataFrame, pause: int = PAUSE) -> Da
     a visit of any length is never ordered in one task.
     """
     marked = hits.where(F.col("hit_time").isNotNull()).select(
-        "ip", *_part(pause), F.struct("hit_time", "hit_seq").alias("place"),
+        "ip", *part_columns(pause), F.struct("hit_time", "hit_seq").alias("place"),
         *[has_code(F.col("event_list"), code).alias(stage) for stage, code in STAGES.items()],
     )
     marked = marked.where(" or ".join(STAGES)).join(parts.select("ip", "part", "early", "visit_no"), ["ip", "part", "early"])
@@ -88,3 +91,24 @@ def shopping_funnel(hits: DataFrame, parts: DataFrame, pause: int = PAUSE) -> Da
     deepest = depths.groupBy("ip", "visit_no").agg(F.max("depth").alias("depth"))
     counts = [F.count_if(F.col("depth") >= depth).alias(stage) for depth, stage in enumerate(STAGES, 1)]
     return visits(parts).join(deepest, ["ip", "visit_no"], "left").groupBy("domain").agg(F.count(F.lit(1)).alias("visits"), *counts)
+
+
+def concurrent_visits(visits: DataFrame) -> DataFrame:
+    """``day, peak_visits, peak_time``: the most visits open in one second of each UTC day, and the first such second.
+
+    ``visits`` has ``start_time`` and ``end_time``, both included. Visits are counted in and
+    out at the seconds where they start and end; a running total over days, each ordered
+    by itself, gives the open ones. Seconds outside the years 1 to 9999 are left out.
+    """
+    inside = visits.select(F.greatest("start_time", F.lit(FIRST_SECOND)).alias("start"), F.least("end_time", F.lit(LAST_SECOND)).alias("end")).where("start <= end")
+    inside = materialize(inside.groupBy("start", "end").agg(F.count(F.lit(1)).alias("n")), "open_visits")
+    day = lambda second: F.floor(F.col(second) / 86400)
+    # every day with an open visit has its first second looked at
+    days = inside.select(day("start").alias("first"), day("end").alias("last")).distinct()
+    days = days.select(F.explode(F.sequence("first", "last")).alias("day")).distinct()
+    changes = inside.select(F.col("start").alias("second"), "n").union(inside.select(F.col("end") + 1, -F.col("n")))
+    changes = changes.union(days.select(F.col("day") * 86400, F.lit(0).cast("long")))
+    changes = changes.groupBy("second").agg(F.sum("n").alias("change")).withColumn("day", day("second"))
+    opened = running(materialize(changes, "visit_changes"), [], "day", "second", F.col("change"), "sum", "open")
+    peaks = opened.groupBy("day").agg(F.max(F.struct("open", (-F.col("second")).alias("before"))).alias("peak")).where("peak.open > 0")
+    return peaks.select(F.date_from_unix_date(F.col("day").cast("int")).alias("day"), F.col("peak.open").alias("peak_visits"), (-F.col("peak.before")).alias("peak_time"))

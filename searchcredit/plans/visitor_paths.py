@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from searchcredit.config import DEFAULT_CONFIG, AttributionConfig
 from searchcredit.functions.times import utc_day
-from searchcredit.operators import journeys, reports, restatement, visits
+from searchcredit.operators import baskets, journeys, page_paths, reports, restatement, visits
 from searchcredit.operators.attribution import TIME
 from searchcredit.plans import pipeline
 from searchcredit.sources.workspace import materialize
@@ -58,3 +58,22 @@ def daily_revenue_restatement(spark: SparkSession, tables_dir: str, config: Attr
     final = pipeline.purchases_with_credit(useful, TIME, config).withColumn("day", utc_day(F.col("hit_time")))
     final = final.groupBy("day", "domain", "keyword").agg(reports.money(F.sum("revenue")).alias("revenue"))
     return restatement.restated(restatement.first_reported(useful, marks, config), final.join(marks.select("day"), "day"))
+
+
+def frequent_page_paths(spark: SparkSession, tables_dir: str, config: AttributionConfig = DEFAULT_CONFIG, share: float = 0.01) -> DataFrame:
+    """Page sequences that at least a ``share`` of all visits follow, and how many of those visits buy."""
+    hits = pipeline.enriched_table(*pipeline.load(spark, tables_dir, config), config, keep=("page_url", "pagename"))
+    parts = materialize(visits.visit_parts(hits), "visit_parts")
+    every = parts.groupBy("ip", "visit_no").agg(F.sum("purchases").alias("purchases"))
+    return page_paths.frequent_paths(page_paths.visit_pages(hits, parts, config), every.where("purchases > 0").select("ip", "visit_no"), every.count() * share)
+
+
+def peak_concurrent_visits(spark: SparkSession, tables_dir: str, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per day, the most visits open at the same time, and when."""
+    return visits.concurrent_visits(build_visits(spark, tables_dir, config))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Which sets of products are bought in one purchase, and how much more often than by chance."""
+    hits = pipeline.enriched_table(*pipeline.load(spark, tables_dir, config), config, keep=("product_list",), touches_and_sales_only=True)
+    return baskets.bought_together(baskets.baskets(hits, config))
