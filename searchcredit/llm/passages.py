@@ -6,6 +6,11 @@ Equal windows have equal anchors, so only texts around the same anchor need to b
 compared, and neighbouring windows mostly share theirs. A piece is the text of all
 windows with one anchor. Anchors that occur once are dropped early, equal pieces are
 compared as one, and each task sees whole groups of pieces with the same anchor.
+
+The pieces around a common sentence may be more than one task can hold. They are cut up by
+where their windows start: windows that start at nearly the same distance from the anchor all
+hold the same longer core, whose hash takes the anchor's part. Narrower ranges have longer
+cores, and in the end the core is the window itself, so every group becomes small.
 """
 
 from __future__ import annotations
@@ -18,11 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchcredit.llm.arrays import SPACES, Rolling, slices, utf8, word_hashes, words
+from searchcredit.llm.arrays import SPACES, Rolling, mix, slices, utf8, word_hashes, words
 from searchcredit.llm.rows import row_key
 from searchcredit.sources.workspace import materialize
 
 
+#: More different pieces than this around one anchor are cut up, into ranges of starts narrower by NARROWER each time.
+BUSY, NARROWER = 256, 5
+
+
 @dataclass
 class Symbols:
     """All symbols of a slice of texts: their values, each text's first (with the count last), and their bytes."""
@@ -89,25 +98,80 @@ def pieces(texts: Symbols, kind: Passages) -> tuple[np.ndarray, ...]:
 PIECE = "start int, windows smallint, lead smallint, anchor bigint, content bigint"
 
 
+def by_text(texts: Symbols, start: np.ndarray, count: np.ndarray, lead: np.ndarray, anchor: np.ndarray, content: np.ndarray) -> pa.Array:
+    """Pieces, in order of their places, as one list for each text."""
+    row = np.searchsorted(texts.first, start, side="right") - 1
+    columns = [pa.array((start - texts.first[row]).astype(np.int32)), pa.array(count.astype(np.int16)), pa.array(lead.astype(np.int16)), pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))]
+    at = pa.array(np.searchsorted(row, np.arange(len(texts.first))).astype(np.int32))
+    return pa.ListArray.from_arrays(at, pa.StructArray.from_arrays(columns, ["start", "windows", "lead", "anchor", "content"]))
+
+
+def exploded(texts: DataFrame, run: Callable) -> DataFrame:
+    """``row_key`` and the columns of PIECE, one row for each piece in the lists that ``run`` makes."""
+    schema = f"row_key {texts.schema['row_key'].dataType.simpleString()}, pieces array<struct<{PIECE.replace(' ', ':').replace(',:', ',')}>>"
+    return texts.mapInArrow(run, schema).select("row_key", F.explode("pieces").alias("piece")).select("row_key", "piece.*")
+
+
 def shared_pieces(docs: DataFrame, kind: Passages) -> DataFrame:
-    """``row_key`` and the columns of PIECE, for each piece whose anchor occurs more than once."""
+    """``row_key`` and the columns of PIECE, for each piece whose anchor occurs more than once.
+
+    No anchor, or core in its place, has more than BUSY different pieces.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = kind.symbols(batch["text"])
-            start, count, lead, anchor, content = pieces(texts, kind)
-            row = np.searchsorted(texts.first, start, side="right") - 1
-            columns = [pa.array((start - texts.first[row]).astype(np.int32)), pa.array(count.astype(np.int16)), pa.array(lead.astype(np.int16)), pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))]
-            at = pa.array(np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32))
-            found = pa.ListArray.from_arrays(at, pa.StructArray.from_arrays(columns, ["start", "windows", "lead", "anchor", "content"]))
-            yield pa.RecordBatch.from_arrays([batch["row_key"], found], ["row_key", "pieces"])
+            yield pa.RecordBatch.from_arrays([batch["row_key"], by_text(texts, *pieces(texts, kind))], ["row_key", "pieces"])
 
     plain = docs.select(row_key(docs).alias("row_key"), docs["text"].cast("string").alias("text"))
-    schema = f"row_key {plain.schema['row_key'].dataType.simpleString()}, pieces array<struct<{PIECE.replace(' ', ':').replace(',:', ',')}>>"
     # worked out twice, which costs less than keeping a row for every piece in between
-    every = plain.mapInArrow(run, schema).select("row_key", F.explode("pieces").alias("piece")).select("row_key", "piece.*")
-    repeated = materialize(every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated_anchors")
-    return materialize(every.join(repeated, "anchor", "left_semi"), "shared_pieces")
+    every = exploded(plain, run)
+    counts = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    repeated = materialize(counts.select("anchor", (F.col("n") > BUSY).alias("many")), "repeated_anchors")
+    found = materialize(every.join(repeated, "anchor"), "shared_pieces")
+    done, open_, reach = found.where("not many"), found.where("many"), kind.most
+    while reach > 1:
+        busy = open_.select("anchor", "content").distinct().groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > BUSY)
+        busy = materialize(busy.select("anchor"), "busy_anchors")
+        if busy.isEmpty():
+            break
+        done = done.unionByName(open_.join(busy, "anchor", "left_anti"))
+        reach = -(-reach // NARROWER)
+        open_ = narrower_pieces(plain, open_.join(busy, "anchor", "left_semi"), kind, reach)
+        # a core that occurs once belongs to no repeated window
+        again = open_.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+        open_ = materialize(open_.join(again, "anchor", "left_semi").withColumn("many", F.lit(True)), "narrower_pieces")
+    return done.unionByName(open_).drop("many")
+
+
+def narrower_pieces(plain: DataFrame, busy: DataFrame, kind: Passages, reach: int) -> DataFrame:
+    """The pieces in ``busy`` cut up by where their windows start, in ranges of ``reach`` symbols.
+
+    The core that all windows of a range would hold becomes the new anchor; ``lead`` still
+    tells where the old one is, by which pieces with the same core are aligned.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            texts = kind.symbols(batch["text"])
+            rolling, asked = Rolling(texts.values), batch["wanted"].flatten()
+            start, windows, lead, anchor = (asked.field(i).to_numpy().astype(np.int64) for i in range(4))
+            at = start + texts.first[np.repeat(np.arange(len(batch)), np.diff(batch["wanted"].offsets.to_numpy()))] + lead
+            # windows start `lead - windows + 1` to `lead` symbols before the anchor
+            low, high = (lead - windows + 1) // reach, lead // reach
+            part = np.repeat(np.arange(len(at)), high - low + 1)
+            span = high[part] - (np.arange(len(part)) - np.searchsorted(part, part))
+            first, last = np.minimum(lead[part], span * reach + reach - 1), np.maximum((lead - windows + 1)[part], span * reach)
+            core = at[part] - span * reach
+            new = mix(rolling.runs(core, core - reach + 1 + kind.window) ^ mix(anchor[part].view(np.uint64) + span.astype(np.uint64)))
+            begin, count = at[part] - first, first - last + 1
+            order = np.argsort(begin, kind="stable")
+            cut = (x[order] for x in (begin, count, first, new, rolling.runs(begin, begin + count + kind.window - 1)))
+            yield pa.RecordBatch.from_arrays([batch["row_key"], by_text(texts, *cut)], ["row_key", "pieces"])
+
+    # a set, as each of several repeated rows asks for its pieces again
+    wanted = busy.groupBy("row_key").agg(F.collect_set(F.struct("start", "windows", "lead", "anchor")).alias("wanted"))
+    return exploded(plain.join(wanted, "row_key"), run)
 
 
 def repeated_windows(docs: DataFrame, kind: Passages, compare: Callable) -> DataFrame:

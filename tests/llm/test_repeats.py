@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from searchcredit.llm import repeated_bytes, repeated_words
+from searchcredit.llm import passages, repeated_bytes, repeated_words
 
 
 def plain_removal(symbols, window):
@@ -56,3 +56,30 @@ def test_repeated_rows_and_null_ids(documents):
     for module in (repeated_bytes, repeated_words):
         assert sorted((r.doc_id or 0, r.removed == r.size) for r in module.remove_repeats(docs).collect()) == [(0, False), (0, True), (1, True), (1, True)]
         assert module.remove_repeats(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("module, window, split", [(repeated_bytes, 200, lambda t: t.encode()), (repeated_words, 35, str.split)])
+def test_pieces_around_a_common_sentence_are_cut_up(documents, monkeypatch, module, window, split):
+    monkeypatch.setattr(passages, "BUSY", 4)
+    rng = random.Random(7)
+    sentence = " ".join(f"common{i}" for i in range(30))
+    # one sentence in every text, between words that few others share
+    near = lambda: " ".join(rng.choice(["x", "yy", "zzz"]) + str(rng.randrange(4)) for _ in range(rng.randrange(9)))
+    texts = [f"{near()} start{i} {near()} {sentence} {near()} end{rng.randrange(30)} {near()}" for i in range(60)]
+    texts += [*texts[:3], sentence, "z" * 900, "ab " * 300]
+    docs = documents(texts, [*range(len(texts) - 1), 0])  # an id given twice
+    kind = module.STRINGS if module is repeated_bytes else module.PASSAGES
+    groups = passages.shared_pieces(docs, kind).select("anchor", "content").distinct().groupBy("anchor").count()
+    assert groups.agg({"count": "max"}).first()[0] <= 4
+    rows = sorted((r.size, r.removed, r.spans, bytes(r.kept)) for r in module.remove_repeats(docs).collect())
+    join = bytes if module is repeated_bytes else lambda kept: " ".join(kept).encode()
+    assert rows == sorted((n, gone, spans, join(kept)) for n, gone, spans, kept in plain_removal([split(t) for t in texts], window))
+
+
+def test_very_long_texts_and_extra_columns(documents):
+    long = " ".join(f"w{i}" for i in range(120_000))
+    docs = documents([long, "w5 " + long[1000:400_000], "short"]).selectExpr("*", "1 as `meta.key`", "2 as anchor", "3 as row_key")
+    for module in (repeated_bytes, repeated_words):
+        found = {r.doc_id: r for r in module.remove_repeats(docs).collect()}
+        assert found[1].removed > 0.99 * found[1].size and found[2].removed == 0
+        assert 0.3 * found[0].size < found[0].removed < 0.8 * found[0].size
