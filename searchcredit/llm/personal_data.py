@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from searchcredit.llm.rows import row_key
+from searchcredit.llm.rows import row_key, whole
 from searchcredit.sources.tables import read_table
 from searchcredit.sources.workspace import materialize
 
@@ -184,7 +184,7 @@ def sanitise(docs: DataFrame) -> DataFrame:
 
     Overlapping spans are replaced together, by the label of the first.
     """
-    rows = docs.select(row_key(docs).alias("row_key"), F.struct(*docs.columns).alias("row"))
+    rows = docs.select(row_key(docs).alias("row_key"), whole(docs).alias("row"))
     found = rows.join(personal_spans(docs), "row_key", "left").withColumn("text", F.col("row.text").cast("string"))
     merged = F.expr("""aggregate(spans, cast(array() as array<struct<start: bigint, end: bigint, label: string>>), (a, s) ->
         if(size(a) > 0 and s.start < a[size(a) - 1].end,

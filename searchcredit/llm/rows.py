@@ -23,3 +23,9 @@ def keep(docs: DataFrame, keys: DataFrame) -> DataFrame:
 def drop(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose key is not in the column ``row_key`` of ``keys``."""
     return docs.join(keys, row_key(docs) == keys["row_key"], "left_anti")
+
+
+def whole(docs: DataFrame) -> Column:
+    """All columns of a row as one struct, whatever their names."""
+    quoted = (c.replace("`", "``") for c in docs.columns)
+    return F.struct(*(F.col(f"`{c}`") for c in quoted))

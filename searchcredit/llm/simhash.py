@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from searchcredit.llm.arrays import LOWER, SPACES, slices, utf8, words
 from searchcredit.llm.components import components
-from searchcredit.llm.rows import row_key
+from searchcredit.llm.rows import row_key, whole
 from searchcredit.sources.tables import read_table
 from searchcredit.sources.workspace import materialize
 
@@ -266,7 +266,7 @@ def one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFra
     with that id, the one with the smallest text hash; among repeated rows, one.
     """
     first = near_duplicates(docs, shingle, distance).groupBy("component").agg(F.min("row_key").alias("row_key"))
-    rows = docs.select(row_key(docs).alias("row_key"), F.struct(*docs.columns).alias("row"))
+    rows = docs.select(row_key(docs).alias("row_key"), whole(docs).alias("row"))
     kept = rows.join(first, "row_key", "left_semi")
     copies = Window.partitionBy("row_key").orderBy("row_key")
     return kept.withColumn("copy", F.row_number().over(copies)).where("copy = 1").select("row.*")

@@ -52,9 +52,9 @@ def path(url: Column) -> Column:
 
 
 def address(url: Column) -> Column:
-    """The URL without what doesn't choose a page: scheme, fragment and ``utm_`` parameters."""
+    """The URL without what doesn't choose a page: scheme, fragment and ``utm_`` parameters. Null without a host."""
     query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]*)", 1)
-    return F.concat(host(url), path(url), F.regexp_replace(F.regexp_replace(query, TRACKING, ""), "[?&]$", ""))
+    return F.concat(F.nullif(host(url), F.lit("")), path(url), F.regexp_replace(F.regexp_replace(query, TRACKING, ""), "[?&]$", ""))
 
 
 def resolve(target: Column, page: Column) -> Column:
@@ -103,7 +103,7 @@ def judge(pages: DataFrame, links: DataFrame, rules: Sequence[Rule]) -> DataFram
     ``links`` (``source``, ``target``) joins URLs of the same page. The longest
     fitting rule decides. Without one, a page is allowed if a rule allows one of
     its aliases, else blocked if a rule blocks one, else allowed. A null URL or one
-    without ``://`` has an empty host and path, and no aliases. Repeated rows are
+    without ``://`` has an empty host and path; without a host there are no aliases. Repeated rows are
     judged alike; an empty table gives no rows.
     """
     place = [host(F.col("url")).alias("host"), path(F.col("url")).alias("path"), address(F.col("url")).alias("address")]

@@ -58,3 +58,11 @@ def test_relative_links_are_resolved(spark):
     found = url_filter.same_page_links(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     full = lambda s, t, base: urljoin(urljoin(s, base), t)
     assert sorted(map(tuple, found)) == sorted((c[0], full(*c)) for c in cases)
+
+
+def test_pages_without_a_host_have_no_aliases(spark):
+    # made-up pages: one links to a blocked address, and all lack "://" or what should follow it
+    links = [("first text", "http://bad.example/x/1"), ("", "http://bad.example/x/2"), ("http://", "http://bad.example/x/3"), (None, "http://bad.example/x/4")]
+    table = pages(spark, ["first text", "other text", "", None, "http://", "x://?q", "http://bad.example/x/1"])
+    found = url_filter.judge(table, spark.createDataFrame(links, "source string, target string"), RULES)
+    assert {r.page_id: r.verdict for r in found.collect()} == dict.fromkeys(range(6), "allow") | {6: "block"}
