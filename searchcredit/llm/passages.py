@@ -6,6 +6,11 @@ Equal windows have equal anchors, so only texts around the same anchor need to b
 compared, and neighbouring windows mostly share theirs. A piece is the text of all
 windows with one anchor. Anchors that occur once are dropped early, equal pieces are
 compared as one, and each task sees whole groups of pieces with the same anchor.
+
+A common sentence in ever different surroundings gives more pieces than one task should
+compare. Such groups are cut up by where windows start: all windows that start at nearly
+the same distance from the anchor hold the same longer core, whose hash takes the anchor's
+part. Narrower ranges have longer cores and, in the end, the core is the window itself.
 """
 
 from __future__ import annotations
@@ -22,6 +27,9 @@ from searchcredit.llm.arrays import SPACES, Rolling, slices, utf8, word_hashes,
 from searchcredit.llm.rows import row_key
 from searchcredit.sources.workspace import materialize
 
+#: More different pieces than this with one anchor are cut up, into ranges of starts that are NARROWER times shorter.
+BUSY, NARROWER = 500, 4
+
 
 @dataclass
 class Symbols:
@@ -87,10 +95,11 @@ def pieces(texts: Symbols, kind: Passages) -> tuple[np.ndarray, ...]:
 
 
 PIECE = "start int, windows smallint, lead smallint, anchor bigint, content bigint"
+CUT = "anchor long, content long, copies long, lead smallint, text binary"
 
 
-def shared_pieces(docs: DataFrame, kind: Passages) -> DataFrame:
-    """``row_key`` and the columns of PIECE, for each piece whose anchor occurs more than once."""
+def shared_pieces(docs: DataFrame, kind: Passages) -> tuple[DataFrame, DataFrame]:
+    """``row_key`` and the columns of PIECE, for each piece whose anchor occurs more than once; and each ``anchor`` with over BUSY different pieces."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -106,8 +115,74 @@ def shared_pieces(docs: DataFrame, kind: Passages) -> DataFrame:
     schema = f"row_key {plain.schema['row_key'].dataType.simpleString()}, pieces array<struct<{PIECE.replace(' ', ':').replace(',:', ',')}>>"
     # worked out twice, which costs less than keeping a row for every piece in between
     every = plain.mapInArrow(run, schema).select("row_key", F.explode("pieces").alias("piece")).select("row_key", "piece.*")
-    repeated = materialize(every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated_anchors")
-    return materialize(every.join(repeated, "anchor", "left_semi"), "shared_pieces")
+    repeated = materialize(every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "repeated_anchors")
+    shared = materialize(every.join(repeated, "anchor", "left_semi"), "shared_pieces")
+    different = shared.join(repeated.where(F.col("n") > BUSY), "anchor", "left_semi").select("anchor", "content").distinct()
+    return shared, materialize(different.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > BUSY).select("anchor"), "busy_anchors")
+
+
+def narrower_pieces(cuts: DataFrame, kind: Passages, reach: int) -> DataFrame:
+    """Pieces cut up into ranges of ``reach`` starts, with what all windows of a range hold as new anchor.
+
+    ``whole`` has the ``anchor`` and ``content`` of the piece that was cut up, and the window in it with which the part
+    starts. ``lead`` still tells where the first anchor is, by which parts with the same core are aligned.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            texts = kind.symbols(batch["text"])
+            rolling, lead = Rolling(texts.values), batch["lead"].to_numpy().astype(np.int64)
+            # windows start `nearest` to `lead` symbols before the anchor
+            nearest = lead - (np.diff(texts.first) - kind.window)
+            spans = lead // reach - nearest // reach + 1
+            row = np.repeat(np.arange(len(batch)), spans)
+            span = (nearest // reach)[row] + np.arange(len(row)) - np.repeat(np.cumsum(spans) - spans, spans)
+            far, near = np.minimum(lead[row], span * reach + reach - 1), np.maximum(nearest[row], span * reach)
+            at = texts.first[row] + lead[row]
+            start, size = at - far, far - near + kind.window
+            core = at - span * reach
+            whole = pa.StructArray.from_arrays([batch["anchor"].take(pa.array(row)), batch["content"].take(pa.array(row)), pa.array((lead[row] - far).astype(np.int16))], ["anchor", "content", "start"])
+            hashes = (rolling.runs(core, core - reach + 1 + kind.window), rolling.runs(start, start + size))
+            text = pa.array([texts.cut(a, n) for a, n in zip(start.tolist(), size.tolist(), strict=True)], pa.binary())
+            columns = [whole, *(pa.array(x.view(np.int64)) for x in hashes), batch["copies"].take(pa.array(row)), pa.array(far.astype(np.int16)), text]
+            yield pa.RecordBatch.from_arrays(columns, ["whole", "anchor", "content", "copies", "lead", "text"])
+
+    return cuts.mapInArrow(run, f"whole struct<anchor:long,content:long,start:smallint>, {CUT}")
+
+
+def compared(cuts: DataFrame, compare: Callable) -> DataFrame:
+    """``anchor``, ``content`` and ``flags`` of pieces with repeated windows, each anchor's pieces in one task."""
+    grouped = cuts.repartition("anchor").sortWithinPartitions("anchor", "content")
+    return grouped.mapInArrow(compare, "anchor long, content long, flags binary").dropDuplicates(["anchor", "content"])
+
+
+def compared_in_parts(cuts: DataFrame, kind: Passages, compare: Callable, reach: int) -> DataFrame:
+    """The same as :func:`compared`, for anchors with too many pieces for one task; ``reach`` starts can share an anchor so far."""
+    reach = -(-reach // NARROWER)
+    parts = materialize(narrower_pieces(cuts, kind, reach), "narrower_pieces")
+    # equal parts of different pieces are one part with more copies; one that is alone with its core has no repeated window
+    different = parts.groupBy("anchor", "content").agg(F.sum("copies").alias("copies"))
+    cores = different.groupBy("anchor").agg(F.sum("copies").alias("copies"), F.count("*").alias("n")).where("copies > 1")
+    cores = materialize(cores.select("anchor", (F.col("n") > BUSY).alias("busy")), "repeated_cores")
+    shared = parts.join(cores, "anchor").groupBy("anchor", "content", "busy").agg(F.sum("copies").alias("copies"), F.first("lead").alias("lead"), F.first("text").alias("text"))
+    shared = materialize(shared.select("anchor", "content", "copies", "lead", "text", "busy"), "shared_parts")
+    found = compared(shared.where("not busy").drop("busy"), compare)
+    # a core as long as the window has one piece only
+    if reach > 1 and not cores.where("busy").isEmpty():
+        found = found.union(compared_in_parts(shared.where("busy").drop("busy"), kind, compare, reach))
+    found = materialize(found, "repeated_parts")
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            flags = np.zeros((len(batch), kind.most), bool)
+            for i, parts in enumerate(batch["found"]):
+                flags[i, window_starts(parts.values)] = True
+            packed = pa.array([x.tobytes() for x in np.packbits(flags, axis=1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["anchor"], batch["content"], packed], ["anchor", "content", "flags"])
+
+    links = parts.select("whole", "anchor", "content").join(found, ["anchor", "content"])
+    pieces = links.groupBy("whole.anchor", "whole.content").agg(F.collect_list(F.struct("whole.start", "flags")).alias("found"))
+    return pieces.mapInArrow(joined, "anchor long, content long, flags binary")
 
 
 def repeated_windows(docs: DataFrame, kind: Passages, compare: Callable) -> DataFrame:
@@ -117,10 +192,8 @@ def repeated_windows(docs: DataFrame, kind: Passages, compare: Callable) -> Data
     in which pieces with the same anchor follow each other, into batches of ``anchor``, ``content`` and ``flags``, one
     bit for each window.
     """
-    shared = shared_pieces(docs, kind)
+    shared, busy = shared_pieces(docs, kind)
     place = F.struct("row_key", "start", "windows", "lead")
-    distinct = shared.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(place).alias("place"))
-    wanted = distinct.groupBy("place.row_key").agg(F.collect_list(F.struct("anchor", "content", "copies", "place.start", "place.windows", "place.lead")).alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -133,23 +206,35 @@ def repeated_windows(docs: DataFrame, kind: Passages, compare: Callable) -> Data
             text = [texts.cut(a, n) for a, n in zip(start.tolist(), size.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([*(column[c] for c in ("anchor", "content", "copies", "lead")), pa.array(text, pa.binary())], ["anchor", "content", "copies", "lead", "text"])
 
-    # one row of each text is enough, as repeated rows have the same key
-    texts = docs.select(row_key(docs).alias("row_key"), docs["text"].cast("string").alias("text")).join(wanted, "row_key").select("text", "wanted")
-    cuts = texts.mapInArrow(cut, "anchor long, content long, copies long, lead smallint, text binary")
-    grouped = cuts.repartition("anchor").sortWithinPartitions("anchor", "content")
-    found = grouped.mapInArrow(compare, "anchor long, content long, flags binary").dropDuplicates(["anchor", "content"])
+    def cuts(some: DataFrame) -> DataFrame:
+        distinct = some.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(place).alias("place"))
+        wanted = distinct.groupBy("place.row_key").agg(F.collect_list(F.struct("anchor", "content", "copies", "place.start", "place.windows", "place.lead")).alias("wanted"))
+        # one row of each text is enough, as repeated rows have the same key
+        texts = docs.select(row_key(docs).alias("row_key"), docs["text"].cast("string").alias("text")).join(wanted, "row_key").select("text", "wanted")
+        return texts.mapInArrow(cut, CUT)
+
+    if busy.isEmpty():
+        found = compared(cuts(shared), compare)
+    else:
+        few, many = (shared.join(busy, "anchor", how) for how in ("left_anti", "left_semi"))
+        found = compared(cuts(few), compare).union(compared_in_parts(cuts(many), kind, compare, kind.most))
     # written first, so that the join is free to split a passage which very many texts share
     found = materialize(found, "repeated_windows")
     return shared.join(found, ["anchor", "content"]).groupBy("row_key").agg(F.collect_list(F.struct("start", "flags")).alias("found"))
 
 
-def covered(found: pa.StructScalar | None, size: int, window: int) -> np.ndarray:
+def window_starts(found: pa.StructArray) -> np.ndarray:
+    """Where repeated windows start, from the ``start`` and ``flags`` of pieces."""
+    flags = np.frombuffer(b"".join(found.field("flags").to_pylist()), np.uint8).reshape(len(found), -1)
+    row, at = np.nonzero(np.unpackbits(flags, axis=1))
+    return np.unique(found.field("start").to_numpy()[row] + at)
+
+
+def covered(found: pa.StructArray | None, size: int, window: int) -> np.ndarray:
     """Which of a text's ``size`` symbols lie in a repeated window."""
     edges = np.zeros(size + 1, np.int64)
     if found is not None and len(found):
-        flags = np.frombuffer(b"".join(found.field("flags").to_pylist()), np.uint8).reshape(len(found), -1)
-        row, at = np.nonzero(np.unpackbits(flags, axis=1))
-        starts = np.unique(found.field("start").to_numpy()[row] + at)
+        starts = window_starts(found)
         edges[starts] += 1
         np.subtract.at(edges, starts + window, 1)
     return np.cumsum(edges[:-1]) > 0

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from searchcredit.llm import repeated_bytes, repeated_words
+from searchcredit.llm import passages, repeated_bytes, repeated_words
 
 
 def plain_removal(symbols, window):
@@ -50,6 +50,25 @@ def test_words_match_brute_force(documents, monkeypatch, block):
     assert rows == {i: (n, gone, spans, " ".join(kept)) for i, (n, gone, spans, kept) in enumerate(expected)}
 
 
+# Made-up texts with one sentence in ever different surroundings, some of which repeat in part.
+@pytest.mark.parametrize("sentence", [12, 34])
+def test_busy_anchors_match_brute_force(documents, monkeypatch, sentence):
+    monkeypatch.setattr(passages, "BUSY", 3)
+    rng = random.Random(sentence)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    common, before, after = words(sentence), [words(40) for _ in range(4)], [words(40) for _ in range(4)]
+    around = lambda some, n: rng.choice(some) if rng.random() < 0.4 else words(n)
+    texts = []
+    for _ in range(60):
+        left, right = around(before, 40), around(after, 40)
+        texts.append(" ".join(words(3) + left[rng.randrange(40) :] + common + right[: rng.randrange(40)] + words(3)))
+    texts += some_texts(rng)[:20] + texts[:2]
+    docs = documents(texts)
+    for module, symbols, window in ((repeated_words, [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts], 35), (repeated_bytes, [(t or "").encode() for t in texts], 200)):
+        rows = {r.doc_id: (r.size, r.removed, r.spans) for r in module.remove_repeats(docs).collect()}
+        assert rows == {i: found[:3] for i, found in enumerate(plain_removal(symbols, window))}
+
+
 def test_repeated_rows_and_null_ids(documents):
     text = " ".join(f"w{i}" for i in range(80))
     docs = documents([text, text, None, text[:120]], [1, 1, None, None])
