@@ -76,6 +76,17 @@ def item_windows(benchmark: DataFrame, window: int = WINDOW, shingle: int = SHIN
     return plain.mapInArrow(run, f"item_id {plain.schema['item_id'].dataType.simpleString()}, words array<long>, shingles array<long>")
 
 
+def different_windows(windows: DataFrame) -> DataFrame:
+    """``words``, ``shingles``, ``items`` and ``shared_by`` of each different window.
+
+    ``items`` are the ids, as strings, of all items with that window, and ``shared_by`` is equal
+    where they are. However many items share an instruction, it is looked for once.
+    """
+    items = F.sort_array(F.collect_set(F.col("item_id").cast("string")))
+    found = windows.groupBy("words").agg(F.first("shingles").alias("shingles"), items.alias("items"))
+    return found.withColumn("shared_by", F.xxhash64("items"))
+
+
 def _filter(shingles: DataFrame) -> np.ndarray:
     """A table of FILTER_BITS flags that is true for every value of the column ``shingle``."""
     flags = np.zeros(FILTER_BITS, bool)
@@ -101,7 +112,7 @@ def occurrences(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, shi
     texts have no words. An item without an id hits words but isn't listed. Repeated
     rows count alike; empty tables give no rows or no hits.
     """
-    windows = materialize(item_windows(benchmark, window, shingle), "benchmark_windows")
+    windows = materialize(different_windows(item_windows(benchmark, window, shingle)), "benchmark_windows")
     shingles = windows.select("words", F.explode("shingles").alias("shingle"))
     sizes = sorted(r[0] for r in windows.select(F.least(F.size("words"), F.lit(shingle))).distinct().collect())
     every = _filter(shingles)
@@ -116,10 +127,10 @@ def occurrences(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, shi
 
     texts = docs.select(F.col("text").cast("string").alias("text"))
     counts = texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    placed = windows.select("item_id", "words", F.posexplode("shingles").alias("offset", "shingle")).join(counts, "shingle", "left")
+    placed = windows.select("shared_by", "words", F.posexplode("shingles").alias("offset", "shingle")).join(counts, "shingle", "left")
     # a window with a shingle that no document has can't occur
-    rarest = placed.groupBy("item_id", "words").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "shingle", "offset")).alias("rarest"))
-    prefixes = materialize(rarest.where("rarest.n > 0").select("item_id", "words", "rarest.shingle", "rarest.offset"), "benchmark_prefixes")
+    rarest = placed.groupBy("shared_by", "words").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "shingle", "offset")).alias("rarest"))
+    prefixes = materialize(rarest.where("rarest.n > 0").select("shared_by", "words", "rarest.shingle", "rarest.offset"), "benchmark_prefixes")
     rare = _filter(prefixes)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,14 +160,17 @@ def occurrences(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, shi
     same = F.expr("slice(around, cast(before - offset + 1 as int), size(words)) = words")
     start = F.col("at") - F.col("offset")
     hits = rows.where("shingle is not null").join(prefixes, "shingle").where(fits).where(same)
-    hits = hits.select("row_key", "item_id", start.alias("start"), (start + F.size("words")).alias("end"))
+    hits = hits.select("row_key", "shared_by", start.alias("start"), (start + F.size("words")).alias("end"))
     spans = F.sort_array(F.collect_set(F.struct("start", "end")))
-    found = hits.groupBy("row_key").agg(spans.alias("spans"), F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
+    hits = materialize(hits, "benchmark_hits")
+    found = hits.groupBy("row_key").agg(spans.alias("spans"))
+    items = hits.select("row_key", "shared_by").distinct().join(windows.select("shared_by", "items").dropDuplicates(["shared_by"]), "shared_by")
+    items = items.groupBy("row_key").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
     covered = F.expr(
         "aggregate(spans, struct(0L as n, 0L as upto), (a, s) -> struct("
         "a.n + greatest(0L, s.end - greatest(s.start, a.upto)) as n, greatest(a.upto, s.end) as upto), a -> a.n)"
     )
-    found = found.select("row_key", covered.alias("n_hit"), "items")
+    found = found.select("row_key", covered.alias("n_hit")).join(items, "row_key")
     own = rows.where("shingle is null").select("row_key", "doc_id", "n_words")
     return own.join(found, "row_key", "left").select(
         "row_key", "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")

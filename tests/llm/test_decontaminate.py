@@ -47,6 +47,15 @@ def test_occurrences_match_brute_force(spark, documents, window, vocabulary):
     assert sum(hit for _, hit, _ in expected.values())
 
 
+def test_an_instruction_that_many_items_share_is_one_window(spark, documents):
+    shared = " ".join(f"s{i}" for i in range(13))
+    benchmark = spark.createDataFrame([(i, f"{shared} own{i}") for i in range(300)], "item_id long, text string")
+    windows = decontaminate.different_windows(decontaminate.item_windows(benchmark)).collect()
+    assert sorted(len(w["items"]) for w in windows) == [1] * 300 + [300]
+    found = decontaminate.occurrences(documents([f"a {shared} b {shared} own7", "s1 s2 s3"]), benchmark).collect()
+    assert {r.doc_id: (r.n_hit, r["items"]) for r in found} == {0: (27, sorted(map(str, range(300)))), 1: (0, [])}
+
+
 def test_only_contaminated_documents_go(spark, documents):
     passage = " ".join(f"p{i}" for i in range(20))
     docs = documents(["clean text", passage, passage + " x" * 400, None, "clean text"])
