@@ -5,6 +5,8 @@ the same text may give such a value away even after it is gone. How strongly is
 over the corpus: the pointwise mutual information of word and value, as a share of the
 information that the value itself carries. At 1 the word occurs in texts with that value
 only. Words above a threshold are generalised, and those that identify the value are removed.
+Values that stand in exactly the same texts, like the addresses of a list that is sent round,
+have the same words beside them and are measured as one group.
 """
 
 from __future__ import annotations
@@ -93,39 +95,50 @@ def _terms(text: Column) -> Column:
 def _texts_with(docs: DataFrame, base: DataFrame, entities: DataFrame) -> DataFrame:
     """Every different text that holds some of ``entities``.
 
-    Columns: ``key`` (the text's hash), ``text``, ``entities``, ``values`` (all personal data in it)
+    Columns: ``key`` (the text's hash), ``text``, ``groups`` (of its entities), ``values`` (all personal data in it)
     and ``copies`` (rows with this text).
     """
-    marked = base.join(entities.select("entity", F.col("entity").alias("known")), "entity", "left")
-    rows = marked.groupBy("row_key").agg(F.collect_set("known").alias("entities"), F.collect_set("value").alias("values"), F.max("rows").alias("rows")).where(F.size("entities") > 0)
+    marked = base.join(entities.select("entity", "group"), "entity", "left")
+    rows = marked.groupBy("row_key").agg(F.collect_set("group").alias("groups"), F.collect_set("value").alias("values"), F.max("rows").alias("rows")).where(F.size("groups") > 0)
     # copies have the same words and values, so one of them is read for all
-    one = rows.groupBy(F.col("row_key.text").alias("key")).agg(F.min("row_key").alias("row_key"), F.first("entities").alias("entities"), F.first("values").alias("values"), F.sum("rows").alias("copies"))
+    one = rows.groupBy(F.col("row_key.text").alias("key")).agg(F.min("row_key").alias("row_key"), F.first("groups").alias("groups"), F.first("values").alias("values"), F.sum("rows").alias("copies"))
     texts = docs.select(row_key(docs).alias("row_key"), docs["text"].cast("string").alias("text"))
     return texts.join(one, "row_key").drop("row_key").dropDuplicates(["key"])
 
 
-def disclosing_terms(docs: DataFrame, texts: DataFrame, entities: DataFrame, total: int) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure`` of words that reveal a value by GENERALISE or more.
+def paired_terms(docs: DataFrame, texts: DataFrame, entities: DataFrame, total: int) -> DataFrame:
+    """``group``, ``with_entity``, ``term``, ``with_term`` and ``copies`` for each text that holds a word and values of a group.
 
-    Rows are counted for every word and value. Copies of a text count once towards SUPPORT.
+    Words in too many rows to disclose the group's values are left out.
     """
-    pairs = texts.select("entities", "copies", F.explode(_terms(F.col("text"))).alias("term")).select(F.explode("entities").alias("entity"), "term", "copies")
-    pairs = pairs.groupBy("entity", "term").agg(F.sum("copies").alias("together"), F.count("*").alias("support")).where(F.col("support") >= SUPPORT)
+    held = texts.select("key", F.explode("groups").alias("group")).join(entities.select("group", "with_entity").distinct(), "group")
     terms = docs.select(F.explode(_terms(docs["text"].cast("string"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    counted = materialize(pairs, "terms_with_personal_data").join(terms, "term").join(entities, "entity")
+    words = texts.select("key", "copies", F.explode(_terms(F.col("text"))).alias("term")).join(terms, "term")
+    # even a word that stands with the value every time reaches GENERALISE only up to here
+    most = F.pow("with_entity", F.lit(GENERALISE)) * total ** (1 - GENERALISE) * (1 + 1e-9)
+    return words.join(held, "key").where(F.col("with_term") <= most).select("group", "with_entity", "term", "with_term", "copies")
+
+
+def disclosing_terms(docs: DataFrame, texts: DataFrame, entities: DataFrame, total: int) -> DataFrame:
+    """``group``, ``term`` and ``disclosure`` of words that reveal the values of a group by GENERALISE or more.
+
+    Rows are counted for every word and group. Copies of a text count once towards SUPPORT.
+    """
+    pairs = paired_terms(docs, texts, entities, total).groupBy("group", "with_entity", "term", "with_term")
+    counted = pairs.agg(F.sum("copies").alias("together"), F.count("*").alias("support")).where(F.col("support") >= SUPPORT)
     # log(p(t, e) / p(t) / p(e)) / -log p(e)
     shared = F.log(F.col("together") * F.lit(total) / F.col("with_term") / F.col("with_entity"))
     own = F.log(F.lit(total) / F.col("with_entity"))
-    return counted.select("entity", "term", (shared / own).alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
+    return counted.select("group", "term", (shared / own).alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
 
 
 def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """``key``, ``start``, ``end`` and ``label`` of every place outside personal data where a text has a word that discloses some of it."""
     label = F.when(F.col("disclosure") < REMOVE, F.when(F.col("term").rlike("^[0-9]+$"), "[NUMBER]").otherwise("[WORD]")).otherwise("")
-    words = texts.select("key", "entities", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), 0))).alias("word"))
-    words = words.select("key", F.explode("entities").alias("entity"), "word", F.lower("word").alias("term")).join(terms, ["entity", "term"])
-    # a word that discloses two values is generalised or removed once
-    labels = words.groupBy("key", "word").agg(F.min(label).alias("label"))
+    # a word that discloses several values is generalised or removed once
+    told = texts.select("key", F.explode("groups").alias("group")).join(terms, "group").groupBy("key", "term").agg(F.max("disclosure").alias("disclosure"))
+    words = texts.select("key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), 0))).alias("word"))
+    labels = words.withColumn("term", F.lower("word")).join(told, ["key", "term"]).select("key", "word", label.alias("label"))
     # whole values are matched too, so that no word is found inside them
     values = F.transform("values", lambda v: F.concat(F.lit(r"\Q"), v, F.lit(r"\E")))
     either = F.array_join(F.concat(values, F.col("words")), "|")
@@ -149,9 +162,12 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     base = materialize(base_spans(docs).withColumn("entity", entity), "personal_data")
     total = docs.count()
     held = base.groupBy("entity", "row_key").agg(F.max("rows").alias("rows"))
-    entities = held.groupBy("entity", "row_key.text").agg(F.sum("rows").alias("rows")).groupBy("entity").agg(F.sum("rows").alias("with_entity"), F.count("*").alias("texts"))
+    held = held.groupBy("entity", "row_key.text").agg(F.sum("rows").alias("rows"))
+    # the same for values in exactly the same texts, in whatever order they come
+    same_texts = F.xxhash64(*(F.bit_xor(F.xxhash64("text", F.lit(i))) for i in range(2)), F.count("*"))
+    entities = held.groupBy("entity").agg(F.sum("rows").alias("with_entity"), F.count("*").alias("texts"), same_texts.alias("group"))
     # a value in fewer texts has no word with enough support, and one in every row carries no information
-    entities = materialize(entities.where((F.col("texts") >= SUPPORT) & (F.col("with_entity") < total)).select("entity", "with_entity"), "repeated_personal_data")
+    entities = materialize(entities.where((F.col("texts") >= SUPPORT) & (F.col("with_entity") < total)).select("entity", "with_entity", "group"), "repeated_personal_data")
     texts = materialize(_texts_with(docs, base, entities), "texts_with_personal_data")
     terms = materialize(disclosing_terms(docs, texts, entities, total), "disclosing_terms")
     added = materialize(_term_spans(texts, terms), "disclosing_places")

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 
@@ -75,6 +76,49 @@ def test_words_far_from_a_value_go_everywhere(documents):
     assert [r.text for r in repeated] == [clean[1]] * 2
 
 
+# Invented addresses, in a list that is sent round; made up to see what many values in one text cost.
+def test_pairs_grow_with_the_text_not_its_square(documents, monkeypatch):
+    counts, paired = [], personal_data.paired_terms
+
+    def counted(*args):
+        found = paired(*args)
+        counts.append(found.count())
+        return found
+
+    monkeypatch.setattr(personal_data, "paired_terms", counted)
+    for n in (100, 200):
+        texts = [f"list{i} kept by Zelda: " + " ".join(f"n{k} n{k}@mail.example" for k in range(n)) for i in range(4)]
+        clean = {r.doc_id: r.text for r in personal_data.sanitise(documents(texts + [f"plain {i} text kept by us" for i in range(60)])).collect()}
+        assert clean[2] == "list2 kept by : " + " ".join([" [EMAIL]"] * n)
+    assert counts[1] < 2.1 * counts[0] < 2000
+
+
+def test_disclosure_matches_brute_force(documents):
+    rng = random.Random(9)
+    people = [f"p{i}@mail.example" for i in range(12)]
+    texts = []
+    for _ in range(150):
+        some = rng.sample(range(12), rng.choice([0, 0, 1, 2]))
+        words = [f"name{i}" for i in some if rng.random() < 0.9] + [f"w{rng.randrange(40)}" for _ in range(6)]
+        texts.append(" ".join(words + [people[i] for i in some]))
+    texts += texts[:20]
+    words_of = [set(re.findall(r"\w+", t.lower())) for t in texts]
+    expected = {}
+    for person in people:
+        rows = [i for i, t in enumerate(texts) if person in t.split()]
+        for word in {w for i in rows for w in words_of[i]}:
+            both = [i for i in rows if word in words_of[i]]
+            share = math.log(len(both) * len(texts) / sum(word in w for w in words_of) / len(rows)) / math.log(len(texts) / len(rows))
+            if len({texts[i] for i in both}) >= personal_data.SUPPORT and share >= personal_data.GENERALISE:
+                for i in both:
+                    expected.setdefault(i, {})[word] = max(share, expected.get(i, {}).get(word, 0))
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(documents(texts)).collect()}
+    assert expected
+    for i, text in enumerate(texts):
+        label = lambda w: w if w not in expected.get(i, {}) else "" if expected[i][w] >= personal_data.REMOVE else "[WORD]"
+        assert clean[i] == " ".join("[EMAIL]" if "@" in w else label(w) for w in text.split(" "))
+
+
 def test_odd_tables(documents):
     docs = documents(["call +1 202 555 0142 or a@b.example", None, "call +1 202 555 0142 or a@b.example"], [1, None, 1])
     clean = personal_data.sanitise(docs)
