@@ -98,8 +98,8 @@ PIECE = "start int, windows smallint, lead smallint, anchor bigint, content bigi
 CUT = "anchor long, content long, copies long, lead smallint, text binary"
 
 
-def shared_pieces(docs: DataFrame, kind: Passages) -> tuple[DataFrame, DataFrame]:
-    """``row_key`` and the columns of PIECE, for each piece whose anchor occurs more than once; and each ``anchor`` with over BUSY different pieces."""
+def shared_pieces(docs: DataFrame, kind: Passages) -> DataFrame:
+    """``row_key`` and the columns of PIECE, for each piece whose anchor occurs more than once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -115,10 +115,8 @@ def shared_pieces(docs: DataFrame, kind: Passages) -> tuple[DataFrame, DataFrame
     schema = f"row_key {plain.schema['row_key'].dataType.simpleString()}, pieces array<struct<{PIECE.replace(' ', ':').replace(',:', ',')}>>"
     # worked out twice, which costs less than keeping a row for every piece in between
     every = plain.mapInArrow(run, schema).select("row_key", F.explode("pieces").alias("piece")).select("row_key", "piece.*")
-    repeated = materialize(every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "repeated_anchors")
-    shared = materialize(every.join(repeated, "anchor", "left_semi"), "shared_pieces")
-    different = shared.join(repeated.where(F.col("n") > BUSY), "anchor", "left_semi").select("anchor", "content").distinct()
-    return shared, materialize(different.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > BUSY).select("anchor"), "busy_anchors")
+    repeated = materialize(every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated_anchors")
+    return materialize(every.join(repeated, "anchor", "left_semi"), "shared_pieces")
 
 
 def narrower_pieces(cuts: DataFrame, kind: Passages, reach: int) -> DataFrame:
@@ -164,8 +162,9 @@ def compared_in_parts(cuts: DataFrame, kind: Passages, compare: Callable, reach:
     different = parts.groupBy("anchor", "content").agg(F.sum("copies").alias("copies"))
     cores = different.groupBy("anchor").agg(F.sum("copies").alias("copies"), F.count("*").alias("n")).where("copies > 1")
     cores = materialize(cores.select("anchor", (F.col("n") > BUSY).alias("busy")), "repeated_cores")
-    shared = parts.join(cores, "anchor").groupBy("anchor", "content", "busy").agg(F.sum("copies").alias("copies"), F.first("lead").alias("lead"), F.first("text").alias("text"))
-    shared = materialize(shared.select("anchor", "content", "copies", "lead", "text", "busy"), "shared_parts")
+    # joined last, as rows dealt by a common core alone would meet in one task
+    shared = parts.groupBy("anchor", "content").agg(F.sum("copies").alias("copies"), F.first("lead").alias("lead"), F.first("text").alias("text"))
+    shared = materialize(shared.join(cores, "anchor").select("anchor", "content", "copies", "lead", "text", "busy"), "shared_parts")
     found = compared(shared.where("not busy").drop("busy"), compare)
     # a core as long as the window has one piece only
     if reach > 1 and not cores.where("busy").isEmpty():
@@ -192,8 +191,11 @@ def repeated_windows(docs: DataFrame, kind: Passages, compare: Callable) -> Data
     in which pieces with the same anchor follow each other, into batches of ``anchor``, ``content`` and ``flags``, one
     bit for each window.
     """
-    shared, busy = shared_pieces(docs, kind)
+    shared = shared_pieces(docs, kind)
     place = F.struct("row_key", "start", "windows", "lead")
+    different = materialize(shared.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(place).alias("place")), "different_pieces")
+    busy = different.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > BUSY)
+    busy = materialize(busy.select("anchor"), "busy_anchors")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -207,16 +209,15 @@ def repeated_windows(docs: DataFrame, kind: Passages, compare: Callable) -> Data
             yield pa.RecordBatch.from_arrays([*(column[c] for c in ("anchor", "content", "copies", "lead")), pa.array(text, pa.binary())], ["anchor", "content", "copies", "lead", "text"])
 
     def cuts(some: DataFrame) -> DataFrame:
-        distinct = some.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(place).alias("place"))
-        wanted = distinct.groupBy("place.row_key").agg(F.collect_list(F.struct("anchor", "content", "copies", "place.start", "place.windows", "place.lead")).alias("wanted"))
+        wanted = some.groupBy("place.row_key").agg(F.collect_list(F.struct("anchor", "content", "copies", "place.start", "place.windows", "place.lead")).alias("wanted"))
         # one row of each text is enough, as repeated rows have the same key
         texts = docs.select(row_key(docs).alias("row_key"), docs["text"].cast("string").alias("text")).join(wanted, "row_key").select("text", "wanted")
         return texts.mapInArrow(cut, CUT)
 
     if busy.isEmpty():
-        found = compared(cuts(shared), compare)
+        found = compared(cuts(different), compare)
     else:
-        few, many = (shared.join(busy, "anchor", how) for how in ("left_anti", "left_semi"))
+        few, many = (different.join(busy, "anchor", how) for how in ("left_anti", "left_semi"))
         found = compared(cuts(few), compare).union(compared_in_parts(cuts(many), kind, compare, kind.most))
     # written first, so that the join is free to split a passage which very many texts share
     found = materialize(found, "repeated_windows")
