@@ -11,3 +11,15 @@ def documents(spark: SparkSession):
         return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
 
     return build
+
+
+@pytest.fixture
+def tables(scratch):
+    """Writes tables into a new folder and returns its path."""
+
+    def write(**named):
+        for name, table in named.items():
+            table.write.parquet(f"{scratch}/{name}.parquet")
+        return scratch
+
+    return write

@@ -87,3 +87,28 @@ def test_texts_are_scored_alike_alone_and_together():
 def test_cut_lies_between_separable_labels():
     assert best_cut(np.array([0.0, 1, 5, 6]), np.array([0, 0, 1, 1]), np.ones(4)) == 3
     assert best_cut(np.array([1.0, 2]), np.array([1, 1]), np.ones(2)) == 0
+
+
+def test_scores_match_plain_loops():
+    texts = toxicity.word_blocks(pa.array(["", "One two, three", "a " * 40 + "b"]))
+    model = TextConvolution(toxicity.BUCKETS, 5, 1, toxicity.WIDTHS, 4, seed=3)
+    w, expected = model.weights, []
+    for a, b in zip(texts.first[:-1], texts.first[1:], strict=True):
+        blocks = [sum(w["embedding"][t] for t in texts.tokens[i, 0]) for i in range(a, b)]
+        pooled = []
+        for width in toxicity.WIDTHS:
+            windows = [sum(blocks[i + k] @ w[f"filter{width}"][k] for k in range(width)) for i in range(len(blocks) - width + 1)]
+            pooled += list(np.maximum(np.max(windows, axis=0) + w[f"bias{width}"], 0))
+        expected.append(1 / (1 + np.exp(-(np.array(pooled) @ w["out"] + w["prior"][0]))))
+    assert np.allclose(model.scores(texts), expected, atol=1e-5)
+
+
+def test_jobs_hold_out_a_fold(spark, tables):
+    docs, labels = corpus(spark, insult, 60)
+    folder = tables(documents=docs, labels=labels)
+    for job, folds, fold in ((toxicity.document_toxicity, 4, 2), (quality.document_quality, 5, 0)):
+        rows = job(spark, folder).collect()
+        assert len(rows) == docs.count()
+        for r in rows:
+            assert r.held_out == (r.doc_id is not None and zlib.crc32(str(r.doc_id).encode()) % folds == fold)
+            assert r.predicted == (r.score >= 0.3)

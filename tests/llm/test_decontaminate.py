@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -65,3 +66,19 @@ def test_only_contaminated_documents_go(spark, documents):
     assert sorted(r.doc_id for r in left.collect()) == [0, 2, 3, 4]
     assert decontaminate.decontaminate(docs, benchmark.limit(0)).count() == 5
     assert decontaminate.decontaminate(docs.limit(0), benchmark).count() == 0
+
+
+def test_document_contamination(spark, documents, tables):
+    item = lambda k, n: (f"{k}", " ".join(f"{k}w{i}" for i in range(n)))
+    items = [item("b", 30), item("a", 13), item("c", 4), ("d", item("a", 13)[1]), ("e", None)]
+    long = " ".join(f"x{i}" for i in range(200_000))
+    texts = [None, "", items[0][1], f"{items[1][1]} {'y ' * 247}", f"{items[1][1]} {'y ' * 248}", f"z {items[2][1].upper()}; {items[0][1]}", f"{long} {items[2][1]}"]
+    folder = tables(documents=documents(texts), benchmark=spark.createDataFrame(items, "item_id string, text string"))
+    expected = {}
+    for i, text in enumerate(texts[:-1]):
+        n, hit, found = plain_hits(text, items, 13)
+        expected[i] = n, hit, len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), hit > 0 and 20 * hit >= n
+    expected[6] = 200_004, 4, 1, hashlib.sha256(b"c").hexdigest(), False
+    rows = decontaminate.document_contamination(spark, folder).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated) for r in rows} == expected
+    assert [expected[i][4] for i in range(7)] == [False, False, True, True, False, True, False]

@@ -1,3 +1,4 @@
+import hashlib
 import random
 
 import pytest
@@ -48,3 +49,20 @@ def test_nulls_repeated_rows_and_empty_tables(documents):
     found = sorted((r.doc_id or 0, r.text, r.next_text) for r in fingerprints.with_next(docs).collect())
     assert found == [(0, "a", ""), (1, "", "b"), (1, "b", "a"), (2, "a", "c"), (2, "c", "a")]
     assert fingerprints.with_next(docs.limit(0)).count() == 0
+
+
+def test_document_fingerprints(spark, documents, tables):
+    texts = ["a b c d e f g h", "\U0001f600é" * 5, None, "short", "x y " * 9000, "x y " * 9000, "odd"]
+    ids = [3, 7, 20, 21, 1024, 1025, 9000]
+    rows = {r.doc_id: r for r in fingerprints.document_fingerprints(spark, tables(documents=documents(texts, ids))).collect()}
+    edited = []
+    for text, after in zip(texts, texts[1:] + texts[:1], strict=True):
+        half = len(text or "") // 2
+        edited.append((text or "")[: len(text or "") - half] + (after or "")[:half])
+    prints = spark.createDataFrame(list(zip(ids, edited, strict=True)), "doc_id long, text string").select("doc_id", packed(fingerprint(F.col("text"))).alias("p"))
+    prints = {r.doc_id: r.p for r in prints.collect()}
+    for doc_id, text, own in zip(ids, texts, edited, strict=True):
+        r = rows[doc_id]
+        assert (r.n_chars, r.edited_sha256, r.edited_fingerprint) == (len(text or ""), hashlib.sha256(own.encode()).hexdigest(), prints[doc_id])
+        assert 0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1
+    assert rows[1024].fingerprint == rows[1025].fingerprint and rows[1024].near_next == rows[1024].near_edited == 1

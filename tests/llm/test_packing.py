@@ -1,5 +1,6 @@
 import os
 import random
+import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -60,3 +61,14 @@ def test_costs_are_balanced():
     in_turn = [packing.cost(1024)] * len(sequences)
     assert sum(len(p.ids) for p in rest) < 1024
     assert costs.max() < max(in_turn) and costs.std() < 0.12 * costs.mean()
+
+
+def test_packed_documents(spark, documents, tables):
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = [[*plain.encode(text or "", add_special_tokens=False).ids, 0] for text in texts()]
+    packed = {}
+    for r in packing.packed_documents(spark, tables(documents=documents(texts()))).collect():
+        piece = np.array(ids[r.doc_id][r.start : r.start + r.length], "<u4")
+        assert (r.ids_crc32, r.doc_tokens) == (zlib.crc32(piece.tobytes()), len(ids[r.doc_id]))
+        packed[r.doc_id] = packed.get(r.doc_id, 0) + r.length
+    assert packed == {i: len(own) for i, own in enumerate(ids)}

@@ -1,6 +1,8 @@
+import hashlib
 import math
 import random
 import re
+from collections import Counter
 
 from searchcredit.llm import personal_data
 
@@ -125,3 +127,15 @@ def test_odd_tables(documents):
     assert clean.columns == docs.columns
     assert sorted(str(r.text) for r in clean.collect()) == ["None", "call [PHONE] or [EMAIL]", "call [PHONE] or [EMAIL]"]
     assert personal_data.sanitise(docs.limit(0)).count() == 0
+
+
+def test_document_personal_data(spark, documents, tables):
+    texts = some_texts(random.Random(5))[:400]
+    rows = personal_data.document_personal_data(spark, tables(documents=documents(texts))).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        base = plain_spans(texts[r.doc_id])
+        count = Counter(s.split(":")[0] for s in base)
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(count[kind] for kind in PATTERNS)
+        assert r.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
+        assert [s for s in r.spans.split(",") if s and not s.startswith("term:")] == base

@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 from collections import Counter
@@ -84,3 +85,15 @@ def test_very_long_texts_and_extra_columns(documents):
         found = {r.doc_id: r for r in module.remove_repeats(docs).collect()}
         assert found[1].removed > 0.99 * found[1].size and found[2].removed == 0
         assert 0.3 * found[0].size < found[0].removed < 0.8 * found[0].size
+
+
+def test_documents_without_repeats(spark, documents, tables):
+    texts = some_texts(random.Random(7))
+    folder = tables(documents=documents(texts))
+    sha = lambda data: hashlib.sha256(data).hexdigest()
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeated_bytes.documents_without_repeats(spark, folder).collect()}
+    expected = plain_removal([(t or "").encode() for t in texts], 200)
+    assert found == {i: (n, gone, spans, sha(bytes(kept))) for i, (n, gone, spans, kept) in enumerate(expected)}
+    found = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in repeated_words.documents_without_repeats(spark, folder).collect()}
+    expected = plain_removal([re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts], 35)
+    assert found == {i: (n, gone, sha(" ".join(kept).encode())) for i, (n, gone, _, kept) in enumerate(expected)}
