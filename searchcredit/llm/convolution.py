@@ -120,8 +120,12 @@ class TextConvolution:
         found["embedding"][0] = 0
         return found
 
-    def learn(self, texts: list[Blocks], labels: np.ndarray, steps: int, batch: int = 32, rate: float = 0.01) -> None:
-        """Adam over shuffled batches; ``texts`` holds one text each."""
+    def learn(self, texts: list[Blocks], labels: np.ndarray, steps: int, batch: int = 32, rate: float = 0.01, leave_out: float = 0.0) -> None:
+        """Adam over shuffled batches; ``texts`` holds one text each.
+
+        A share ``leave_out`` of the blocks, new ones at every step, is read as empty, so
+        that the filters can't rely on a few tokens that happen to mark the examples.
+        """
         rng = np.random.default_rng(self.seed)
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
@@ -131,7 +135,10 @@ class TextConvolution:
                 order = rng.permutation(len(texts))
             chosen, order = order[:batch], order[batch:]
             now = rate * (1 - step / (steps + 1))
-            for k, g in self.gradients(join([texts[i] for i in chosen]), labels[chosen]).items():
+            read = join([texts[i] for i in chosen])
+            if leave_out:
+                read.tokens[rng.random(len(read.tokens)) < leave_out] = 0
+            for k, g in self.gradients(read, labels[chosen]).items():
                 mean[k] += 0.1 * (g - mean[k])
                 square[k] += 0.01 * (g * g - square[k])
                 self.weights[k] -= now * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-7)
@@ -193,13 +200,23 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, folds: int,
     return rows
 
 
-def fit(model: TextConvolution, rows, blocks: Callable[[pa.Array], Blocks], steps: int) -> np.ndarray:
-    """Train on four fifths of the sample, then set the cut on all of it with the rest counted more. Returns the logits."""
+def fit(model: TextConvolution, rows, blocks: Callable[[pa.Array], Blocks], steps: int, leave_out: tuple[float, ...] = (0.0,)) -> np.ndarray:
+    """Train on four fifths of the sample, then set the cut on all of it with the rest counted more. Returns the logits.
+
+    Of several shares to leave out, the one with the least log loss on the rest is kept.
+    """
     texts = [blocks(pa.array([t], pa.string())) for t in rows["text"]]
     labels = rows["label"].to_numpy(np.float32)
     fresh = np.arange(len(texts)) % 5 == 4
-    model.learn([t for t, f in zip(texts, fresh, strict=True) if not f], labels[~fresh], steps)
-    logits = np.array([model.logits(t)[0] for t in texts])
+    known = [t for t, f in zip(texts, fresh, strict=True) if not f]
+    start, tries = model.weights, []
+    for share in leave_out:
+        model.weights = {k: v.copy() for k, v in start.items()}
+        model.learn(known, labels[~fresh], steps, leave_out=share)
+        logits = np.array([model.logits(t)[0] for t in texts])
+        loss = np.logaddexp(0, np.where(labels == 1, -logits, logits)) * rows["weight"].to_numpy()
+        tries.append((loss[fresh].sum(), logits, model.weights))
+    _, logits, model.weights = min(tries, key=lambda t: t[0])
     weights = rows["weight"].to_numpy() * np.where(fresh, 4.0, 1.0)
     before = model.shift
     model.put_cut(logits, labels.astype(int), weights)

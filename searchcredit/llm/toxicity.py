@@ -19,6 +19,8 @@ WIDTHS = (1, 2, 3)
 PREFIXES = (4, 6, 8)
 #: Labelled documents to learn from, and batches of 32 to take from them.
 SAMPLE, STEPS = 5_000, 600
+#: Shares of the words to leave out while learning. With few examples half is better; where one word marks a text, none.
+LEAVE_OUT = (0.0, 0.5)
 FOLDS, FOLD = 4, 2
 
 
@@ -48,7 +50,7 @@ def train(docs: DataFrame, labels: DataFrame, folds: int = FOLDS, fold: int = FO
     model = TextConvolution(BUCKETS, 12, 1, WIDTHS, 16, spread=0.01)
     if not len(rows):
         return model, {}
-    logits, cuts = fit(model, rows, word_blocks, STEPS), {}
+    logits, cuts = fit(model, rows, word_blocks, STEPS, LEAVE_OUT), {}
     for lang, part in rows.groupby("lang"):
         if part["label"].sum() >= 20:
             cut = best_cut(logits[part.index], part["label"].to_numpy(), part["weight"].to_numpy())

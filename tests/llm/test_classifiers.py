@@ -112,3 +112,10 @@ def test_jobs_hold_out_a_fold(spark, tables):
         for r in rows:
             assert r.held_out == (r.doc_id is not None and zlib.crc32(str(r.doc_id).encode()) % folds == fold)
             assert r.predicted == (r.score >= 0.3)
+
+
+def test_few_toxic_examples_are_enough_for_most(spark, data_dir):
+    labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet").collect()}
+    rows = [r for r in toxicity.document_toxicity(spark, f"{data_dir}/sf0.01").collect() if r.held_out]
+    found = {label: [r.predicted for r in rows if labels.get(r.doc_id) == label] for label in (0, 1)}
+    assert np.mean(found[1]) > 0.5 and np.mean(found[0]) < 0.1
