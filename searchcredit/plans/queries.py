@@ -642,7 +642,14 @@ def validate_hits(
     checked = quality.hit_problems(read_hits(spark, tables_dir)).withColumn(
         "status", F.when(F.size("reasons") > 0, "quarantined").otherwise("accepted")
     )
-    checked.write.partitionBy("status").parquet(path)
+    # with a file open for each status, a task need not sort its hits by status first
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    usual = spark.conf.get(writers)
+    spark.conf.set(writers, max(2, int(usual)))
+    try:
+        checked.write.partitionBy("status").parquet(path)
+    finally:
+        spark.conf.set(writers, usual)
     # read with its schema, as a table without problems, or without rows, has no such folder
     written = spark.read.schema(checked.schema).parquet(path)
     return quality.validation_reasons(written.where(F.col("status") == "quarantined"))

@@ -25,3 +25,19 @@ def test_ranking_parallel(spark, data_dir):
     ranked = queries.order_by_revenue(spark, f"{data_dir}/sf0.01")
     plan = _executed(ranked)
     assert "windowspecdefinition(__band" in plan
+
+
+def test_hits_are_not_sorted_to_set_the_bad_ones_apart(spark, scratch):
+    from tests.conftest import make_hits
+
+    rows = [{"hit_seq": n, "ip": "1.2.3.4", "hit_time_gmt": "1790000000" if n % 3 else ""} for n in range(30)]
+    make_hits(spark, rows).write.parquet(f"{scratch}/hits.parquet")
+    usual = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    found = queries.validate_hits(spark, scratch, f"{scratch}/out")
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    writes = [plan for plan in plans if f"{scratch}/out" in plan and "InsertIntoHadoopFsRelationCommand" in plan]
+    assert len(writes) == 1 and "Sort" not in writes[0]
+    assert sorted(found.collect()) == [(n, "missing_time") for n in range(0, 30, 3)]
+    assert spark.read.parquet(f"{scratch}/out/status=accepted").count() == 20
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == usual
