@@ -12,6 +12,7 @@ import pytest
 from searchcredit.config import DEFAULT_CONFIG
 from searchcredit.operators import baskets, keyword_values, page_paths, spelling, visits
 from searchcredit.plans import pipeline, search_insights, visitor_paths
+from searchcredit.sources.workspace import materialize
 from tests.test_visitor_paths import LAST_SECOND, cents, last_touches, paying, timelines, visits_of
 
 CONFIG = replace(DEFAULT_CONFIG, rows_per_slice=50)
@@ -129,6 +130,7 @@ def test_frequent_page_paths(spark, tables):
 
 
 def test_visits_of_many_pages_are_kept_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(page_paths, "WHOLE", 8)
     monkeypatch.setattr(page_paths, "BLOCK", 4)
     rng = random.Random(6)
     sequences = [([rng.choice("ABCDEF") for _ in range(rng.choice([1, 3, 9, 40]))], rng.random() < 0.5) for _ in range(25)]
@@ -139,6 +141,24 @@ def test_visits_of_many_pages_are_kept_in_blocks(spark, monkeypatch):
     assert {tuple(r.path): (r.visits, r.buying_visits) for r in rows} == expected and len(expected) > 20
 
 
+def test_visits_are_not_written_again_for_each_path(spark, monkeypatch):
+    written = []
+
+    def counted(df, name):
+        table = materialize(df, name)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(page_paths, "materialize", counted)
+    rng = random.Random(3)
+    sequences = [(rng.sample("ABCDEFGH", 8), v % 3 == 0) for v in range(40)]
+    pages = spark.createDataFrame([("ip", v, n + 1, p) for v, (names, _) in enumerate(sequences) for n, p in enumerate(names)], "ip string, visit_no long, n long, page string")
+    buyers = spark.createDataFrame([("ip", v) for v, (_, buys) in enumerate(sequences) if buys], "ip string, visit_no long")
+    rows = page_paths.frequent_paths(pages, buyers, 18).collect()
+    assert {tuple(r.path): (r.visits, r.buying_visits) for r in rows} == plain_paths(sequences, 18) and len(rows) > 20
+    assert max(written) == 40 * 8
+
+
 def test_peak_concurrent_visits(spark, tables):
     folder, hits = tables
     changes, spans = Counter(), []
